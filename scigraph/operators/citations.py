@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from scigraph.operators.pairs import member_pairs
-from scigraph.session import cut_lineage, scalar
+from scigraph.session import cut_lineage, materialize, scalar
 
 
 def citations(refs: DataFrame) -> DataFrame:
@@ -182,15 +182,20 @@ def clean_references(refs: DataFrame, papers: DataFrame) -> tuple[DataFrame, Dat
 
 
 def paper_pagerank(refs: DataFrame, papers: DataFrame, damping: float = 0.85,
-                   tolerance: float = 1e-9, max_iterations: int = 200) -> DataFrame:
+                   tolerance: float = 1e-6, max_iterations: int = 500,
+                   rounds_per_job: int = 4) -> DataFrame:
     """(paper_id, pagerank) over citations between papers; scores sum to 1.
 
-    Each round spreads every paper's score over its distinct out-edges; the
-    teleport share and the score of papers without out-edges are spread evenly,
-    which is done by topping every score up by (1 - total) / N.  Rounds stop
-    when no score moves by more than ``tolerance`` relative to itself.
-    Edges stay partitioned by citing paper across rounds, and every round is
-    checkpointed in the shared folder.
+    The teleport share and the score of papers without out-edges are both
+    spread evenly, so PageRank is proportional to u = sum_k (d M)^k (1/N), with
+    M the citation matrix normalised by out-degree.  Rounds add one more power
+    of d M; on a citation graph, which is nearly acyclic, the terms vanish after
+    the longest citation chain.  Scores are u divided by its total, so no round
+    needs a global sum.  Rounds run ``rounds_per_job`` at a time as one job, and
+    stop when no score moved by more than ``tolerance`` relative to itself
+    over the last block of rounds; the remaining error is then below
+    ``tolerance * d / (1 - d)`` relative.  Edges are checkpointed once, partitioned
+    by citing paper; each round is persisted and checkpointed periodically.
     """
     nodes = cut_lineage(papers.select("paper_id").distinct())
     n = nodes.count()
@@ -204,19 +209,27 @@ def paper_pagerank(refs: DataFrame, papers: DataFrame, damping: float = 0.85,
     weighted = cut_lineage(edges.join(out, "paper_id")
                            .select(F.col("paper_id").alias("src"), F.col("paper_reference_id").alias("dst"),
                                    (F.lit(damping) / F.col("out")).alias("w")))
-    ranks = cut_lineage(nodes.withColumn("pagerank", F.lit(1.0 / n)))
-    for _ in range(max_iterations):
-        spread = (weighted.join(ranks.withColumnRenamed("paper_id", "src"), "src")
-                  .groupBy(F.col("dst").alias("paper_id"))
-                  .agg(F.sum(F.col("w") * F.col("pagerank")).alias("inflow")))
-        raw = (ranks.withColumnRenamed("pagerank", "old").join(spread, "paper_id", "left")
-               .select("paper_id", "old", F.coalesce("inflow", F.lit(0.0)).alias("raw")))
-        raw = cut_lineage(raw)
-        total = scalar(raw.agg(F.sum("raw")), 0.0)
-        top_up = (1.0 - total) / n
-        new = raw.select("paper_id", "old", (F.col("raw") + F.lit(top_up)).alias("pagerank"))
-        change = scalar(new.agg(F.max(F.abs(F.col("pagerank") - F.col("old")) / F.col("pagerank"))), 0.0)
-        ranks = cut_lineage(new.select("paper_id", "pagerank"))
+    base = 1.0 / n
+    u = cut_lineage(nodes.withColumn("u", F.lit(base)))
+    cached = None
+    for _ in range(0, max_iterations, rounds_per_job):
+        state = u.select("paper_id", "u")
+        for _ in range(rounds_per_job):
+            # Each round reads the previous state once, so chained rounds grow
+            # the plan linearly and run as one job.
+            inflow = (weighted.join(state.withColumnRenamed("paper_id", "src"), "src")
+                      .groupBy(F.col("dst").alias("paper_id"))
+                      .agg(F.sum(F.col("w") * F.col("u")).alias("inflow")))
+            state = (nodes.join(inflow, "paper_id", "left")
+                     .select("paper_id", (F.lit(base) + F.coalesce("inflow", F.lit(0.0))).alias("u")))
+        nxt = (state.join(u.select("paper_id", F.col("u").alias("old")), "paper_id")
+               .select("paper_id", "u", (F.abs(F.col("u") - F.col("old")) / F.col("u")).alias("change")))
+        u, fresh = materialize(nxt)
+        change = scalar(u.agg(F.max("change")), 0.0)
+        if cached is not None:
+            cached.unpersist()
+        cached = fresh
         if change <= tolerance:
             break
-    return ranks
+    total = scalar(u.agg(F.sum("u")), 1.0)
+    return u.select("paper_id", (F.col("u") / F.lit(total)).alias("pagerank"))

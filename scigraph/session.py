@@ -25,6 +25,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int | None = Non
     builder = (
         SparkSession.builder.master(master).appName(app_name)
         .config("spark.ui.enabled", "false")
+        .config("spark.driver.memory", "8g")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
@@ -72,6 +73,23 @@ def scalar(df: DataFrame, default=None):
     return row[0]
 
 
+def materialize(df: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Persist one round of an iterative job and checkpoint it from the cache.
+
+    Returns (checkpointed, cached).  The checkpoint is lazy: the caller's next
+    action on it computes the round once into the cache and then writes the
+    checkpoint files from the cache, so the round is not recomputed.  The
+    checkpoint keeps every round's plan the same size and lets a lost executor
+    recompute from the last round only.  Unpersist ``cached`` after the next
+    round has been computed.
+    """
+    from pyspark import StorageLevel
+
+    checkpoint_root(df.sparkSession)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    return cached.checkpoint(eager=False), cached
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder and return the copy.
 
