@@ -397,6 +397,12 @@ def entity_similarity_report(spark: SparkSession, root: str, out: str | None = N
     return read_back(spark, path)
 
 
+def approx_similar_papers(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
+    """Approximate k nearest papers by dot product for every paper vector."""
+    pv = vectors.paper_vectors(Snapshot(spark, root).paper_embeddings)
+    return similarity.approx_paper_neighbours(pv, k)
+
+
 def recommend_by_cocitation(spark: SparkSession, root: str, seed: int | None = None, k: int = 20,
                             min_score: float = 0.0) -> DataFrame:
     t = Snapshot(spark, root)

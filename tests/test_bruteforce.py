@@ -1,6 +1,7 @@
 """Queries without reference SQL, checked against brute force in numpy and pandas."""
 
 import math
+import os
 
 import numpy as np
 import pandas as pd
@@ -166,3 +167,18 @@ def test_duplicate_titles(spark):
                                    "paper_id long, paper_title string, year int")
     got = sorted(tuple(r) for r in quality.duplicate_title_detection(papers).collect())
     assert got == [(1, 1, 2), (2, 1, 2), (4, 4, 2), (5, 4, 2)]
+
+
+def test_approx_similar_papers_recall(spark):
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    pv = vectors.paper_vectors(tables.read_table(spark, root, "paper_embeddings"))
+    got = similarity.approx_paper_neighbours(pv, exact_below=0).toPandas()
+    usable = pv.where(F.col("vector").isNotNull() & (F.size("vector") > 0)).withColumn("_len", F.size("vector"))
+    seeds = usable.where(similarity._no_nan(F.col("vector")))
+    exact = similarity.block_top_k(seeds, usable, ["_len"], 20, 0.0, cosine=False).toPandas()
+    recall = [len(set(got[got.entity_id == sid].neighbor_id) & set(g.neighbor_id)) / len(g)
+              for sid, g in exact.groupby("entity_id")]
+    assert np.mean(recall) >= 0.9
+    merged = got.merge(exact, on=["entity_id", "neighbor_id"])
+    assert np.allclose(merged.score_x, merged.score_y, rtol=1e-12)
+    assert got.groupby("entity_id").size().max() <= 20
