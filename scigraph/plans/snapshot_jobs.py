@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scigraph.operators import (citations, collaboration, counts, fields, quality, recommend,
-                                similarity, tagging, text)
+from scigraph.operators import (citations, classify, collaboration, counts, fields, quality, recommend,
+                                similarity, tagging, text, topics)
 from scigraph.plans.storage import read_back, replace_table
 from scigraph.session import shared_dir
 from scigraph.sources import abstracts, csv_io, vectors
@@ -403,6 +403,13 @@ def approx_similar_papers(spark: SparkSession, root: str, k: int = 20) -> DataFr
     return similarity.approx_paper_neighbours(pv, k)
 
 
+def paper_topic_clusters(spark: SparkSession, root: str, clusters: int | None = None) -> DataFrame:
+    """Each paper's k-means topic cluster with the cluster's five main fields."""
+    t = Snapshot(spark, root)
+    return topics.paper_topic_clusters(vectors.paper_vectors(t.paper_embeddings), t.paper_fields_of_study,
+                                       clusters)
+
+
 def recommend_by_cocitation(spark: SparkSession, root: str, seed: int | None = None, k: int = 20,
                             min_score: float = 0.0) -> DataFrame:
     t = Snapshot(spark, root)
@@ -488,6 +495,13 @@ def concept_labelling_report(spark: SparkSession, root: str, out: str | None = N
     return read_back(spark, f"{base}/labels")
 
 
+def field_classifier(spark: SparkSession, root: str) -> DataFrame:
+    """Predicted top-level fields of papers that have an abstract but no top-level link."""
+    t = Snapshot(spark, root)
+    docs = abstracts.abstract_text(t.paper_abstracts).select("paper_id", "abstract")
+    return classify.label_unlinked_papers(docs, t.paper_fields_of_study, t.fields_of_study)
+
+
 def tag_entities(spark: SparkSession, root: str) -> DataFrame:
     t = Snapshot(spark, root)
     phrases = tagging.gazetteer(t.fields_of_study, t.affiliations)

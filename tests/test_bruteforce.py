@@ -182,3 +182,37 @@ def test_approx_similar_papers_recall(spark):
     merged = got.merge(exact, on=["entity_id", "neighbor_id"])
     assert np.allclose(merged.score_x, merged.score_y, rtol=1e-12)
     assert got.groupby("entity_id").size().max() <= 20
+
+
+def test_field_classifier_beats_majority_on_held_out_papers(spark):
+    from scigraph.operators import classify
+    from scigraph.operators.citations import top_fields_of_papers
+    from scigraph.sources import abstracts
+
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    docs = abstracts.abstract_text(tables.read_table(spark, root, "paper_abstracts")).select("paper_id", "abstract")
+    pfos = tables.read_table(spark, root, "paper_fields_of_study")
+    fos = tables.read_table(spark, root, "fields_of_study")
+    held = F.pmod(F.xxhash64("paper_id"), F.lit(5)) == 0
+    train_docs, test_docs = docs.where(~held), docs.where(held)
+    featurizer, models = classify.train_field_classifier(train_docs, pfos, fos)
+    truth = top_fields_of_papers(pfos, fos).join(test_docs.select("paper_id"), "paper_id", "left_semi").toPandas()
+    pred = classify.predict_fields(featurizer, models, test_docs, threshold=0.0).toPandas()
+    papers = sorted(set(truth.paper_id))
+    assert papers
+    best = pred.sort_values(["paper_id", "probability"], ascending=[True, False]).groupby("paper_id").head(1)
+    hit = sum(1 for r in best.itertuples()
+              if ((truth.paper_id == r.paper_id) & (truth.field_of_study_id == r.field_of_study_id)).any())
+    accuracy = hit / len(papers)
+    train_truth = top_fields_of_papers(pfos, fos).join(train_docs.select("paper_id"), "paper_id", "left_semi")
+    common = train_truth.groupBy("field_of_study_id").count().orderBy(F.desc("count")).first()[0]
+    majority = len(set(truth[truth.field_of_study_id == common].paper_id)) / len(papers)
+    assert accuracy > majority
+
+
+def test_topic_clusters_partition_the_papers(spark, tiny):
+    got = jobs.paper_topic_clusters(spark, tiny).toPandas()
+    assert got.paper_id.is_unique
+    sizes = got.groupby("cluster_id").size()
+    assert (got.cluster_size == got.cluster_id.map(sizes)).all()
+    assert got.main_fields.map(len).max() <= 5
