@@ -28,10 +28,21 @@ class TfIdfModel:
     """Document frequencies of a corpus, used to weigh that corpus and other texts."""
 
     def __init__(self, documents: DataFrame, id_col: str = "paper_id", text_col: str = "abstract"):
+        from pyspark import StorageLevel
+
         self.id_col = id_col
-        self.doc_tf = term_counts(documents, id_col, text_col)
+        # Term counts feed the document count, the document frequencies and the
+        # weights; they are kept (memory, then disk) so the texts are parsed once.
+        self.doc_tf = term_counts(documents, id_col, text_col).persist(StorageLevel.MEMORY_AND_DISK)
         self.df = self.doc_tf.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
         self.n_docs = documents.select(id_col).count()
+        self._weights = None
+
+    def release(self) -> None:
+        """Drop the kept term counts and weights."""
+        self.doc_tf.unpersist()
+        if self._weights is not None:
+            self._weights.unpersist()
 
     def weigh(self, tf: DataFrame, id_col: str) -> DataFrame:
         """(id, term, weight) scaled to unit length per id."""
@@ -43,7 +54,12 @@ class TfIdfModel:
                 .select(id_col, "term", (F.col("w") / F.col("_norm")).alias("weight")))
 
     def document_weights(self) -> DataFrame:
-        return self.weigh(self.doc_tf, self.id_col)
+        """(id, term, weight) of every document, kept after first use."""
+        from pyspark import StorageLevel
+
+        if self._weights is None:
+            self._weights = self.weigh(self.doc_tf, self.id_col).persist(StorageLevel.MEMORY_AND_DISK)
+        return self._weights
 
     def text_weights(self, texts: DataFrame, id_col: str, text_col: str) -> DataFrame:
         return self.weigh(term_counts(texts, id_col, text_col), id_col)
