@@ -49,9 +49,10 @@ class TfIdfModel:
         idf = F.log((F.lit(1.0 + self.n_docs)) / (1.0 + F.coalesce(F.col("df"), F.lit(0)))) + 1.0
         raw = (tf.join(self.df, "term", "left")
                .select(id_col, "term", (F.col("tf") * idf).alias("w")))
-        norms = raw.groupBy(id_col).agg(F.sqrt(F.sum(F.col("w") * F.col("w"))).alias("_norm"))
-        return (raw.join(norms, id_col)
-                .select(id_col, "term", (F.col("w") / F.col("_norm")).alias("weight")))
+        # A text's norm over its own terms: one window per text, whose rows are
+        # bounded by the text's distinct terms, instead of an aggregate joined back.
+        norm = F.sqrt(F.sum(F.col("w") * F.col("w")).over(Window.partitionBy(id_col)))
+        return raw.select(id_col, "term", (F.col("w") / norm).alias("weight"))
 
     def document_weights(self) -> DataFrame:
         """(id, term, weight) of every document, kept after first use."""
