@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scigraph.operators import (citations, classify, collaboration, counts, fields, quality, recommend,
-                                similarity, tagging, text, topics)
+from scigraph.operators import (citations, classify, collaboration, counts, disambiguation, fields,
+                                quality, recommend, similarity, tagging, text, topics)
 from scigraph.plans.storage import read_back, replace_table
 from scigraph.session import shared_dir
 from scigraph.sources import abstracts, csv_io, vectors
@@ -318,6 +318,11 @@ def affiliation_string_matching(spark: SparkSession, root: str) -> DataFrame:
     return quality.affiliation_string_matching(t.paper_author_affiliations, t.affiliations)
 
 
+def author_disambiguation(spark: SparkSession, root: str) -> DataFrame:
+    """Person clusters of author ids sharing a name key and an affiliation or co-author."""
+    return disambiguation.author_disambiguation(Snapshot(spark, root).paper_author_affiliations)
+
+
 def duplicate_title_detection(spark: SparkSession, root: str) -> DataFrame:
     return quality.duplicate_title_detection(Snapshot(spark, root).papers)
 

@@ -216,3 +216,21 @@ def test_topic_clusters_partition_the_papers(spark, tiny):
     sizes = got.groupby("cluster_id").size()
     assert (got.cluster_size == got.cluster_id.map(sizes)).all()
     assert got.main_fields.map(len).max() <= 5
+
+
+def test_author_disambiguation(spark):
+    from scigraph.functions.text import name_key_text
+    from scigraph.operators.disambiguation import author_disambiguation
+
+    assert name_key_text("Smith, John") == name_key_text("J. Smith") == name_key_text("JOHN  SMITH") == "j smith"
+    # Invented people: ids 1 and 2 share a name and an institution, 3 shares the name only,
+    # 4 shares a co-author (9) with 3, and 5 mixes two family names.
+    rows = [(1, 1, 100, "John Smith"), (2, 2, 100, "Smith, J."), (3, 3, 200, "J. Smith"), (3, 9, 300, "Ann Lee"),
+            (4, 4, 400, "Jo Smith"), (4, 9, 300, "Ann Lee"), (5, 5, None, "Kim Park"), (6, 5, None, "Kim Parks"),
+            (7, 6, None, None)]
+    paa = spark.createDataFrame(rows, "paper_id long, author_id long, affiliation_id long, original_author string")
+    got = {r.author_id: (r.person_id, r.person_size, r.name_conflict) for r in author_disambiguation(paa).collect()}
+    assert got[1] == (1, 2, False) and got[2] == (1, 2, False)
+    assert got[3] == (3, 2, False) and got[4] == (3, 2, False)
+    assert got[9] == (9, 1, False)
+    assert got[5][2] is True and 6 not in got
