@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scigraph.operators import (citations, classify, collaboration, counts, disambiguation, fields,
-                                quality, recommend, similarity, tagging, text, topics)
+                                links, quality, recommend, similarity, tagging, text, topics)
 from scigraph.plans.storage import read_back, replace_table
 from scigraph.session import shared_dir
 from scigraph.sources import abstracts, csv_io, vectors
@@ -318,6 +318,12 @@ def affiliation_string_matching(spark: SparkSession, root: str) -> DataFrame:
     return quality.affiliation_string_matching(t.paper_author_affiliations, t.affiliations)
 
 
+def link_prediction(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
+    """The k likeliest new co-authors of every author, from a model trained on the graph's history."""
+    t = Snapshot(spark, root)
+    return links.link_prediction(t.paper_author_affiliations, t.papers, k)
+
+
 def author_disambiguation(spark: SparkSession, root: str) -> DataFrame:
     """Person clusters of author ids sharing a name key and an affiliation or co-author."""
     return disambiguation.author_disambiguation(Snapshot(spark, root).paper_author_affiliations)

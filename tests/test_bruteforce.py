@@ -234,3 +234,31 @@ def test_author_disambiguation(spark):
     assert got[3] == (3, 2, False) and got[4] == (3, 2, False)
     assert got[9] == (9, 1, False)
     assert got[5][2] is True and 6 not in got
+
+
+def test_link_model_ranks_future_collaborations_above_chance(spark):
+    from pyspark.ml.evaluation import BinaryClassificationEvaluator
+
+    from scigraph.operators import links
+
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    paa = tables.read_table(spark, root, "paper_author_affiliations")
+    papers = tables.read_table(spark, root, "papers")
+    train_year = links.split_year(papers, 0.6)
+    test_year = links.split_year(papers, 0.8)
+    model = links.train_link_model(links.labelled_history(paa, papers, train_year))
+    held_out = links.labelled_history(paa, papers, test_year)
+    scored = model.transform(held_out)
+    auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction").evaluate(scored)
+    assert auc > 0.6
+
+
+def test_candidate_features_small_graph(spark):
+    from scigraph.operators import links
+
+    # A path 1-2-3 and a triangle 2-4-5: candidates are the non-adjacent pairs at distance two.
+    rows = [(1, 1), (1, 2), (2, 2), (2, 3), (3, 2), (3, 4), (3, 5)]
+    paa = spark.createDataFrame(rows, "paper_id long, author_id long")
+    got = {(r.author_lo, r.author_hi): (r.common, round(r.jaccard, 6)) for r in links.candidate_features(paa).collect()}
+    assert got == {(1, 3): (1.0, 1.0), (1, 4): (1.0, 0.5), (1, 5): (1.0, 0.5),
+                   (3, 4): (1.0, 0.5), (3, 5): (1.0, 0.5)}
