@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scigraph.operators import (citations, classify, collaboration, counts, disambiguation, fields,
-                                links, quality, recommend, similarity, tagging, text, topics)
+from scigraph.operators import (citations, classify, collaboration, counts, disambiguation, embedding,
+                                fields, links, quality, recommend, similarity, tagging, text, topics)
 from scigraph.plans.storage import read_back, replace_table
 from scigraph.session import shared_dir
 from scigraph.sources import abstracts, csv_io, vectors
@@ -318,6 +318,13 @@ def affiliation_string_matching(spark: SparkSession, root: str) -> DataFrame:
     return quality.affiliation_string_matching(t.paper_author_affiliations, t.affiliations)
 
 
+def graph_embedding_training(spark: SparkSession, root: str, rank: int = 32) -> DataFrame:
+    """Vectors of papers, authors, institutions and fields learned from the graph's links."""
+    t = Snapshot(spark, root)
+    links_df = embedding.graph_links(t.paper_references, t.paper_author_affiliations, t.paper_fields_of_study)
+    return embedding.train_node_vectors(links_df, rank=rank)
+
+
 def link_prediction(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
     """The k likeliest new co-authors of every author, from a model trained on the graph's history."""
     t = Snapshot(spark, root)

@@ -262,3 +262,34 @@ def test_candidate_features_small_graph(spark):
     got = {(r.author_lo, r.author_hi): (r.common, round(r.jaccard, 6)) for r in links.candidate_features(paa).collect()}
     assert got == {(1, 3): (1.0, 1.0), (1, 4): (1.0, 0.5), (1, 5): (1.0, 0.5),
                    (3, 4): (1.0, 0.5), (3, 5): (1.0, 0.5)}
+
+
+def test_dense_index_is_consecutive(spark):
+    from scigraph.operators.embedding import dense_index
+
+    df = spark.range(0, 1000, 1, 7).select((F.col("id") * 3).alias("x"))
+    got = sorted(r.idx for r in dense_index(df).collect())
+    assert got == list(range(1000))
+
+
+def test_node_vectors_predict_held_out_citations(spark):
+    from scigraph.operators import embedding
+
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    refs = tables.read_table(spark, root, "paper_references")
+    paa = tables.read_table(spark, root, "paper_author_affiliations")
+    pfos = tables.read_table(spark, root, "paper_fields_of_study")
+    cites = (refs.where(F.col("paper_reference_id").isNotNull() & (F.col("paper_reference_id") != F.col("paper_id")))
+             .distinct())
+    held = F.pmod(F.xxhash64("paper_id", "paper_reference_id"), F.lit(10)) == 0
+    links = embedding.graph_links(cites.where(~held), paa, pfos)
+    vecs = embedding.train_node_vectors(links, rank=16).where(F.col("entity_type") == "paper")
+    v = {r.entity_id: np.asarray(r.vector) for r in vecs.collect()}
+    test = [(r.paper_id, r.paper_reference_id) for r in cites.where(held).collect()
+            if r.paper_id in v and r.paper_reference_id in v]
+    ids = sorted(v)
+    # Contrast pairs: each held-out citing paper against a paper chosen by a fixed stride.
+    contrast = [(a, ids[(ids.index(b) + len(ids) // 2) % len(ids)]) for a, b in test]
+    linked = np.mean([v[a] @ v[b] for a, b in test])
+    unlinked = np.mean([v[a] @ v[b] for a, b in contrast])
+    assert linked > unlinked
