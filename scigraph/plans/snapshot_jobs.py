@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scigraph.operators import (citations, classify, collaboration, counts, disambiguation, embedding,
-                                fields, links, quality, recommend, similarity, tagging, text, topics)
+                                fields, links, ner, quality, recommend, similarity, tagging, text, topics)
 from scigraph.plans.storage import read_back, replace_table
 from scigraph.session import shared_dir
 from scigraph.sources import abstracts, csv_io, vectors
@@ -527,6 +527,21 @@ def tag_entities(spark: SparkSession, root: str) -> DataFrame:
                               "original_title", phrases)
 
 
+def learned_entity_recognition(spark: SparkSession, root: str) -> DataFrame:
+    """Titles and abstracts tagged token by token by a tagger trained on name matches in titles.
+
+    Returns (paper_id, source, position, token, tag) with source 'title' or 'abstract'.
+    """
+    t = Snapshot(spark, root)
+    titles = t.papers.select("paper_id", F.col("original_title").alias("text"))
+    phrases = tagging.gazetteer(t.fields_of_study, t.affiliations)
+    model = ner.train_tagger(titles, "paper_id", "text", phrases)
+    docs = abstracts.abstract_text(t.paper_abstracts).select("paper_id", F.col("abstract").alias("text"))
+    return (ner.apply_tagger(model, titles, "paper_id", "text").withColumn("source", F.lit("title"))
+            .unionByName(ner.apply_tagger(model, docs, "paper_id", "text").withColumn("source", F.lit("abstract")))
+            .select("paper_id", "source", "position", "token", "tag"))
+
+
 # -- export ------------------------------------------------------------------------------
 
 def write_csv(spark: SparkSession, root: str, out: str | None = None,

@@ -293,3 +293,20 @@ def test_node_vectors_predict_held_out_citations(spark):
     linked = np.mean([v[a] @ v[b] for a, b in test])
     unlinked = np.mean([v[a] @ v[b] for a, b in contrast])
     assert linked > unlinked
+
+
+def test_learned_tagger_recalls_entities_on_held_out_papers(spark):
+    from scigraph.operators import ner, tagging
+
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    papers = tables.read_table(spark, root, "papers").select("paper_id", F.col("original_title").alias("text"))
+    phrases = tagging.gazetteer(tables.read_table(spark, root, "fields_of_study"),
+                                tables.read_table(spark, root, "affiliations"))
+    held = F.pmod(F.xxhash64("paper_id"), F.lit(5)) == 0
+    model = ner.train_tagger(papers.where(~held), "paper_id", "text", phrases)
+    truth = tagging.tag_tokens(papers.where(held), "paper_id", "text", phrases)
+    pred = ner.apply_tagger(model, papers.where(held), "paper_id", "text").withColumnRenamed("tag", "pred")
+    joined = truth.join(pred, ["paper_id", "position"]).where(F.col("tag") != "O")
+    total = joined.count()
+    assert total > 0
+    assert joined.where(F.col("tag") == F.col("pred")).count() / total > 0.5
