@@ -173,3 +173,13 @@ def approx_field_authors(pfos: DataFrame, paa: DataFrame, rsd: float = 0.005) ->
     return (links.join(members, "paper_id")
             .groupBy("field_of_study_id")
             .agg(F.approx_count_distinct("author_id", rsd).cast("double").alias("approx_authors")))
+
+
+def concept_names_for(spark, ids: list[int], fields: DataFrame) -> DataFrame:
+    """(field_of_study_id, display_name) for a Python list of ids, repeats kept.
+
+    The list becomes a small DataFrame that is broadcast into the join; its
+    size is the caller's list.
+    """
+    listed = spark.createDataFrame([(int(i),) for i in ids], "field_of_study_id bigint")
+    return F.broadcast(listed).join(fields.select("field_of_study_id", "display_name"), "field_of_study_id")

@@ -119,3 +119,44 @@ def cocitation_recommendations(refs: DataFrame, papers: DataFrame, k: int = 20)
     w = Window.partitionBy("seed_id").orderBy(F.desc("score"), F.asc("paper_id"))
     return (titled.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
             .select("seed_id", "paper_id", "score", F.col("rank").cast("int")))
+
+
+def recommend_by_embedding_batch(vectors: DataFrame, papers: DataFrame, seeds: DataFrame, k: int = 20,
+                                 min_score: float = 0.0) -> DataFrame:
+    """(seed_id, paper_id, paper_title, score, rank): :func:`recommend_by_embedding` per seed.
+
+    Candidates need a papers row (titles join before the cut); seeds with an
+    invalid vector give no rows.  Scored block against block.
+    """
+    from scigraph.operators.similarity import block_top_k
+
+    with_len = vectors.where(F.col("vector").isNotNull()).withColumn("_len", F.size("vector"))
+    cands = with_len.join(papers.select(F.col("paper_id").alias("entity_id")), "entity_id", "left_semi")
+    seed_rows = seeds.select(F.col("seed_id").alias("entity_id")).distinct().join(with_len, "entity_id")
+    top = block_top_k(seed_rows, cands, ["_len"], k, min_score, cosine=False)
+    return (top.join(papers.select(F.col("paper_id").alias("neighbor_id"), "paper_title"), "neighbor_id")
+            .select(F.col("entity_id").alias("seed_id"), F.col("neighbor_id").alias("paper_id"),
+                    "paper_title", "score", "rank"))
+
+
+def recommend_by_cocitation_batch(refs: DataFrame, papers: DataFrame, seeds: DataFrame, k: int = 20,
+                                  min_score: float = 0.0) -> DataFrame:
+    """(seed_id, paper_id, paper_title, score, rank): :func:`recommend_by_cocitation` per seed.
+
+    Only citing papers that cite a seed are expanded, each into its own
+    reference set, so the work is linear in the seeds' citations times the
+    citing papers' reference counts.
+    """
+    sets = reference_sets(refs)
+    seed_ids = seeds.select(F.col("seed_id").alias("paper_reference_id")).distinct()
+    seed_citers = sets.join(seed_ids, "paper_reference_id").select("paper_id",
+                                                                     F.col("paper_reference_id").alias("seed_id"))
+    scored = (seed_citers.join(sets, "paper_id")
+              .where(F.col("paper_reference_id") != F.col("seed_id"))
+              .groupBy("seed_id", F.col("paper_reference_id").alias("paper_id"))
+              .agg(F.count(F.lit(1)).alias("score"))
+              .join(papers.select("paper_id", "paper_title"), "paper_id")
+              .where(F.col("score") >= F.lit(min_score)))
+    w = Window.partitionBy("seed_id").orderBy(F.desc("score"), F.asc("paper_id"))
+    return (scored.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+            .select("seed_id", "paper_id", "paper_title", "score", F.col("rank").cast("int")))
