@@ -4,8 +4,9 @@ Batches may arrive split in any way, in any order, and more than once.  Both
 merges are idempotent: merging a batch again leaves the table unchanged.
 
 * :func:`upsert_batch` keeps one row per key, preferring the row with the later
-  ordering value (ties go to the incoming row).  Each merge writes a new table
-  version beside the old ones; readers take the newest.
+  ordering value (ties go to the incoming row).  Each merge writes the hash
+  buckets it touches as a new version; readers take every bucket from its
+  newest version.
 * :func:`merge_distinct_batch` keeps distinct rows.  Each batch appends only the
   rows no other batch holds, into a folder named after the batch, so replaying a
   batch rewrites that folder with the same rows.
@@ -19,38 +20,74 @@ from pyspark.sql import functions as F
 from scigraph.plans.storage import path_exists
 
 
-def latest_version(spark: SparkSession, target: str) -> int | None:
-    if not path_exists(spark, target):
-        return None
+def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(target)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return jvm, hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def committed_versions(spark: SparkSession, target: str) -> list[int]:
+    """Versions of an upserted table whose write committed, oldest first."""
+    if not path_exists(spark, target):
+        return []
+    jvm, hpath, fs = _fs(spark, target)
     versions = []
     for status in fs.listStatus(hpath):
         name = status.getPath().getName()
         if status.isDirectory() and name.startswith("version="):
             if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
                 versions.append(int(name.split("=", 1)[1]))
-    return max(versions) if versions else None
+    return sorted(versions)
+
 
+def latest_version(spark: SparkSession, target: str) -> int | None:
+    versions = committed_versions(spark, target)
+    return versions[-1] if versions else None
 
-def read_latest(spark: SparkSession, target: str, schema) -> DataFrame:
-    """The newest committed version of an upserted table (empty when none)."""
-    version = latest_version(spark, target)
-    if version is None:
+
+def _bucket_paths(spark: SparkSession, target: str, buckets: set[int] | None = None) -> list[str]:
+    """For each bucket, the folder of the newest committed version holding it."""
+    newest: dict[int, str] = {}
+    for version in committed_versions(spark, target):
+        jvm, hpath, fs = _fs(spark, f"{target}/version={version}")
+        for status in fs.listStatus(hpath):
+            name = status.getPath().getName()
+            if status.isDirectory() and name.startswith("_bucket="):
+                b = int(name.split("=", 1)[1])
+                if buckets is None or b in buckets:
+                    newest[b] = f"{target}/version={version}/{name}"
+    return [newest[b] for b in sorted(newest)]
+
+
+def read_latest(spark: SparkSession, target: str, schema, buckets: set[int] | None = None) -> DataFrame:
+    """The current rows of an upserted table (empty when none), optionally of some buckets only."""
+    paths = _bucket_paths(spark, target, buckets)
+    if not paths:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(f"{target}/version={version}")
+    return spark.read.schema(schema).parquet(*paths)
+
+
+def _bucket_of(key: list[str], buckets: int):
+    return F.pmod(F.xxhash64(*[F.col(k) for k in key]), F.lit(buckets)).cast("int")
 
 
 def upsert_batch(spark: SparkSession, target: str, batch: DataFrame, key: list[str],
-                 order_col: str) -> int:
-    """Merge one batch into ``target`` by key; returns the version written."""
+                 order_col: str, buckets: int = 64) -> int:
+    """Merge one batch into ``target`` by key; returns the version written.
+
+    Rows live in ``buckets`` hash buckets of the key.  A merge reads and
+    rewrites only the buckets the batch touches, into a new version folder;
+    readers take each bucket from the newest committed version that has it,
+    so a failed merge leaves the previous state readable.
+    """
     schema = batch.schema
     cols = batch.columns
-    current = read_latest(spark, target, schema)
     incoming = (batch.groupBy(*key)
                 .agg(F.max_by(F.struct(*cols), F.col(order_col)).alias("_row"))
-                .select("_row.*"))
+                .select("_row.*")
+                .withColumn("_bucket", _bucket_of(key, buckets)))
+    touched = {r[0] for r in incoming.select("_bucket").distinct().collect()}
+    current = read_latest(spark, target, schema, touched)
     cur = current.select(*[F.col(c).alias(f"_c_{c}") for c in cols])
     joined = incoming.join(cur, [incoming[k] == cur[f"_c_{k}"] for k in key], "full_outer")
     take_incoming = (incoming[key[0]].isNotNull()
@@ -59,7 +96,8 @@ def upsert_batch(spark: SparkSession, target: str, batch: DataFrame, key: list[s
     merged = joined.select(*[F.when(take_incoming, incoming[c]).otherwise(cur[f"_c_{c}"]).alias(c)
                              for c in cols])
     version = (latest_version(spark, target) or 0) + 1
-    merged.write.mode("overwrite").parquet(f"{target}/version={version}")
+    (merged.withColumn("_bucket", _bucket_of(key, buckets))
+     .write.mode("overwrite").partitionBy("_bucket").parquet(f"{target}/version={version}"))
     return version
 
 
