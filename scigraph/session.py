@@ -20,7 +20,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int | None = Non
 
     Adaptive execution re-plans joins and partition counts at run time, splits
     skewed join partitions, and turns joins against sides that prove small into
-    broadcast joins.  The web UI is off.
+    broadcast joins.  Streaming state lives in RocksDB.  The web UI is off.
     """
     builder = (
         SparkSession.builder.master(master).appName(app_name)
@@ -31,6 +31,10 @@ def build_session(master: str = "local[*]", shuffle_partitions: int | None = Non
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        # Streaming de-duplication keeps every distinct key; RocksDB keeps that
+        # state on local disk instead of the executor heap.
+        .config("spark.sql.streaming.stateStore.providerClass",
+                "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
     )
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
