@@ -52,18 +52,67 @@ def top_cocited_pairs(refs: DataFrame, n: int = 50) -> DataFrame:
     return top.withColumn("rank", F.row_number().over(w).cast("int"))
 
 
-def bibliographic_coupling(refs: DataFrame, k: int = 20, min_shared: int = 2) -> DataFrame:
-    """(paper_id, coupled_id, shared, rank): citing papers sharing the most references."""
-    citers = reference_sets(refs).select(F.col("paper_reference_id").alias("ref"), "paper_id")
-    shared = (member_pairs(citers, "ref", "paper_id", relation="<", left="p", right="q")
-              .groupBy("p", "q").agg(F.count(F.lit(1)).alias("shared"))
+def bibliographic_coupling(refs: DataFrame, k: int = 20, min_shared: int = 2, hot_citers: int = 1024,
+                           max_hot_refs: int = 10) -> DataFrame:
+    """(paper_id, coupled_id, shared, rank): citing papers sharing the most references.
+
+    Pairing the citers of every reference is quadratic in a landmark paper's
+    citers, so references with more than ``hot_citers`` citers are "hot" and
+    never paired through.  The exact top k per paper is assembled from three
+    candidate sets, each scored exactly as cold shared references (counted by
+    pairing through cold references) plus the overlap of the two papers' hot
+    sets:
+
+    * pairs sharing a cold reference;
+    * for papers citing at most ``max_hot_refs`` hot references, papers that
+      share a subset I of at least two of them: per subset only the k + 1
+      smallest ids are kept, which is enough because every smaller paper
+      containing I scores at least as high and ranks first on ties;
+    * for papers citing more hot references, every paper sharing one with
+      them, found by joining their hot references to the citers (linear in
+      those citers).
+    """
+    sets = reference_sets(refs).select(F.col("paper_id").alias("p"), F.col("paper_reference_id").alias("r"))
+    citers = sets.groupBy("r").agg(F.count(F.lit(1)).alias("_c"))
+    hot = citers.where(F.col("_c") > hot_citers).select("r")
+    cold_sets = sets.join(hot, "r", "left_anti")
+    hot_sets = sets.join(hot, "r", "left_semi")
+
+    cold = (member_pairs(cold_sets, "r", "p", relation="<", left="a", right="b")
+            .groupBy("a", "b").agg(F.count(F.lit(1)).alias("cold")))
+    hot_of = hot_sets.groupBy("p").agg(F.array_sort(F.collect_set("r")).alias("hs"))
+    small = hot_of.where((F.size("hs") >= 2) & (F.size("hs") <= max_hot_refs))
+    big = hot_of.where(F.size("hs") > max_hot_refs).select("p")
+
+    # Every subset of at least two hot references of a small paper, via bit masks.
+    masks = (small.select("p", "hs", F.explode(F.expr("sequence(3, shiftleft(1, size(hs)) - 1)")).alias("m"))
+             .where(F.bit_count("m") >= 2))
+    subsets = masks.select("p", F.expr("filter(hs, (x, i) -> ((m >> i) & 1) = 1)").alias("sub"))
+    w = Window.partitionBy("sub").orderBy("p")
+    smallest = (subsets.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= k + 1)
+                .select("sub", F.col("p").alias("q")))
+    by_subset = (subsets.join(smallest, "sub").where(F.col("p") != F.col("q")).select("p", "q"))
+    by_big = (big.join(hot_sets, "p").join(hot_sets.select("r", F.col("p").alias("q")), "r")
+              .where(F.col("p") != F.col("q")).select("p", "q"))
+
+    directed = (cold.select(F.col("a").alias("p"), F.col("b").alias("q"))
+                .unionByName(cold.select(F.col("b").alias("p"), F.col("a").alias("q")))
+                .unionByName(by_subset)
+                .unionByName(by_big).unionByName(by_big.select(F.col("q").alias("p"), F.col("p").alias("q")))
+                .distinct())
+    lo, hi = F.least("p", "q"), F.greatest("p", "q")
+    scored = (directed.withColumn("a", lo).withColumn("b", hi)
+              .join(cold, ["a", "b"], "left")
+              .join(hot_of.select("p", F.col("hs").alias("hp")), "p", "left")
+              .join(hot_of.select(F.col("p").alias("q"), F.col("hs").alias("hq")), "q", "left")
+              .select(F.col("p").alias("paper_id"), F.col("q").alias("coupled_id"),
+                      (F.coalesce("cold", F.lit(0))
+                       + F.size(F.array_intersect(F.coalesce("hp", F.array().cast("array<bigint>")),
+                                                  F.coalesce("hq", F.array().cast("array<bigint>")))))
+                      .cast("bigint").alias("shared"))
               .where(F.col("shared") >= min_shared))
-    both = shared.select(F.explode(F.array(
-        F.struct(F.col("p").alias("paper_id"), F.col("q").alias("coupled_id"), "shared"),
-        F.struct(F.col("q").alias("paper_id"), F.col("p").alias("coupled_id"), "shared"),
-    )).alias("e")).select("e.*")
-    w = Window.partitionBy("paper_id").orderBy(F.desc("shared"), F.asc("coupled_id"))
-    return (both.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+    wr = Window.partitionBy("paper_id").orderBy(F.desc("shared"), F.asc("coupled_id"))
+    return (scored.withColumn("rank", F.row_number().over(wr)).where(F.col("rank") <= k)
             .select("paper_id", "coupled_id", "shared", F.col("rank").cast("int")))
 
 
