@@ -4,12 +4,11 @@ import math
 import os
 
 import numpy as np
-import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from scigraph.functions.text import fold_text
-from scigraph.operators import citations, collaboration, fields, quality, similarity
+from scigraph.operators import quality, similarity
 from scigraph.plans import snapshot_jobs as jobs
 from scigraph.sources import tables, vectors
 

@@ -1,7 +1,6 @@
 """Small hand-built graphs with known answers, including odd rows."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from scigraph.operators import citations, collaboration, fields, recommend, similarity, tagging, text
 from scigraph.sources import vectors

@@ -3,8 +3,6 @@
 import os
 import tempfile
 
-from pyspark.sql import functions as F
-
 from scigraph.sources import abstracts, csv_io, tables, vectors
 
 
