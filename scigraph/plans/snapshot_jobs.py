@@ -318,19 +318,6 @@ def affiliation_string_matching(spark: SparkSession, root: str) -> DataFrame:
     return quality.affiliation_string_matching(t.paper_author_affiliations, t.affiliations)
 
 
-def graph_embedding_training(spark: SparkSession, root: str, rank: int = 32) -> DataFrame:
-    """Vectors of papers, authors, institutions and fields learned from the graph's links."""
-    t = Snapshot(spark, root)
-    links_df = embedding.graph_links(t.paper_references, t.paper_author_affiliations, t.paper_fields_of_study)
-    return embedding.train_node_vectors(links_df, rank=rank)
-
-
-def link_prediction(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
-    """The k likeliest new co-authors of every author, from a model trained on the graph's history."""
-    t = Snapshot(spark, root)
-    return links.link_prediction(t.paper_author_affiliations, t.papers, k)
-
-
 def author_disambiguation(spark: SparkSession, root: str) -> DataFrame:
     """Person clusters of author ids sharing a name key and an affiliation or co-author."""
     return disambiguation.author_disambiguation(Snapshot(spark, root).paper_author_affiliations)
@@ -542,6 +529,21 @@ def learned_entity_recognition(spark: SparkSession, root: str) -> DataFrame:
             .select("paper_id", "source", "position", "token", "tag"))
 
 
+# -- graph models ------------------------------------------------------------
+
+def graph_embedding_training(spark: SparkSession, root: str, rank: int = 32) -> DataFrame:
+    """Vectors of papers, authors, institutions and fields learned from the graph's links."""
+    t = Snapshot(spark, root)
+    links_df = embedding.graph_links(t.paper_references, t.paper_author_affiliations, t.paper_fields_of_study)
+    return embedding.train_node_vectors(links_df, rank=rank)
+
+
+def link_prediction(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
+    """The k likeliest new co-authors of every author, from a model trained on the graph's history."""
+    t = Snapshot(spark, root)
+    return links.link_prediction(t.paper_author_affiliations, t.papers, k)
+
+
 # -- export ------------------------------------------------------------------------------
 
 def write_csv(spark: SparkSession, root: str, out: str | None = None,
