@@ -8,6 +8,8 @@ All fitting and scoring are distributed Spark ML stages.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,7 +28,8 @@ def _features(docs: DataFrame, num_features: int):
 
 
 def train_field_classifier(docs: DataFrame, pfos: DataFrame, fields: DataFrame,
-                           num_features: int = 1 << 16, reg_param: float = 0.01, max_iter: int = 50):
+                           num_features: int = 1 << 16, reg_param: float = 0.01, max_iter: int = 50,
+                           parallel_fits: int = 4):
     """Fit the feature pipeline and one model per top-level field.
 
     ``docs`` holds (paper_id, abstract).  Returns (feature model, {field id: model}).
@@ -38,13 +41,17 @@ def train_field_classifier(docs: DataFrame, pfos: DataFrame, fields: DataFrame,
     featurizer = _features(labelled, num_features)
     train = featurizer.transform(labelled).select("paper_id", "features").cache()
     field_ids = [r[0] for r in fields.where(F.col("level") == 0).select("field_of_study_id").collect()]
-    models = {}
-    for fid in field_ids:
+
+    def fit(fid):
         positives = tops.where(F.col("field_of_study_id") == fid).select("paper_id", F.lit(1.0).alias("label"))
         data = (train.join(positives, "paper_id", "left")
                 .select("features", F.coalesce("label", F.lit(0.0)).alias("label")))
-        lr = LogisticRegression(regParam=reg_param, maxIter=max_iter)
-        models[fid] = lr.fit(data)
+        return fid, LogisticRegression(regParam=reg_param, maxIter=max_iter).fit(data)
+
+    # The per-field fits are independent Spark jobs; submitting them from a few
+    # threads lets the scheduler run them side by side.
+    with ThreadPoolExecutor(max_workers=max(1, min(parallel_fits, len(field_ids)))) as pool:
+        models = dict(pool.map(fit, field_ids))
     train.unpersist()
     return featurizer, models
 
