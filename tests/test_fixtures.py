@@ -154,3 +154,12 @@ def test_h_index(spark):
                                  "paper_id long, paper_reference_id long")
     paa = spark.createDataFrame([(1, 7), (2, 7), (3, 7), (3, 8)], "paper_id long, author_id long")
     assert rows(citations.author_h_index(refs, paa), "author_id", "total_citations", "h_index") == [(7, 6, 2), (8, 1, 1)]
+
+
+def test_vector_lookup_reports_found_invalid_and_missing(spark):
+    ev = vectors.entity_vectors(spark.createDataFrame(ENTITY_ROWS, "entity_id long, entity_type string, data string"))
+    requested = spark.createDataFrame([(1,), (9,), (42,), (None,), (1,)], "entity_id long")
+    got = {r.entity_id: (r.found, r.entity_type, r.magnitude, r.vector)
+           for r in similarity.vector_lookup(requested, ev).collect()}
+    assert got == {1: (True, "conference", 5.0, [3.0, 4.0]), 9: (True, "journal", None, None),
+                   42: (False, None, None, None)}
