@@ -37,3 +37,16 @@ def test_salted_collaboration_matches_plain(spark, tiny):
                                        left="author_lo", right="author_hi", hot_rows=3).distinct())
     salted = sorted(tuple(r) for r in collaboration._degrees_from_pairs(salted_pairs).collect())
     assert salted == plain
+
+
+def test_hot_paper_with_default_threshold(spark):
+    from scigraph.operators import collaboration
+
+    # A generated paper with 2,100 authors (above the default hot threshold), a second paper
+    # shared by two of them and an outsider, repeated rows, and a lone author.
+    big = [(1, a) for a in range(1, 2101)] + [(1, 5)]
+    rows = big + [(2, 1), (2, 2), (2, 5000), (3, 7000)]
+    paa = spark.createDataFrame(rows, "paper_id long, author_id long")
+    hist = sorted(tuple(r) for r in collaboration.degree_distribution(paa).collect())
+    # Authors 1 and 2 gain author 5000; author 5000 has degree 2.
+    assert hist == [(2, 1), (2099, 2098), (2100, 2)]
