@@ -26,7 +26,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, IntegerType
+from pyspark.sql.types import ArrayType, BooleanType, IntegerType, StructField, StructType
 
 SPACE = "▁"
 UNIGRAM, PAIR_MERGING = 1, 2
@@ -190,9 +190,8 @@ def encode_documents(docs: DataFrame, model_file: str, text_col: str = "text", v
         data = f.read()
     added = ["token_ids", "round_trip", *(["parity"] if verify else [])]
     docs = docs.drop("token_ids", "round_trip", "parity")
-    schema = docs.schema.add("token_ids", ArrayType(IntegerType())).add("round_trip", BooleanType())
-    if verify:
-        schema = schema.add("parity", BooleanType())
+    kinds = [ArrayType(IntegerType()), BooleanType(), BooleanType()]
+    schema = StructType([*docs.schema.fields, *map(StructField, added, kinds)])
 
     def encode(batches):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "true")
