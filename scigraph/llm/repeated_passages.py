@@ -129,8 +129,8 @@ def repeated_ranges(docs: DataFrame, shard_stretches: int = SHARD_STRETCHES) ->
 
     ``docs`` has row (bigint, never null) and text.  Ranges may overlap.
     """
-    anchors = docs.select("row", "text").mapInArrow(_anchors, "row long, anchors array<long>")
-    anchors = cut_lineage(anchors.select("row", F.explode("anchors").alias("anchor")))
+    anchors = cut_lineage(docs.select("row", "text").mapInArrow(_anchors, "row long, anchors array<long>"))
+    anchors = anchors.select("row", F.explode("anchors").alias("anchor"))
     repeated = cut_lineage(anchors.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1"))
     total = repeated.agg(F.sum("n")).first()[0] or 0
     wanted = (anchors.join(repeated, "anchor").groupBy("row")
