@@ -231,7 +231,7 @@ def clean_references(refs: DataFrame, papers: DataFrame) -> tuple[DataFrame, Dat
 
 
 def paper_pagerank(refs: DataFrame, papers: DataFrame, damping: float = 0.85,
-                   tolerance: float = 1e-6, max_iterations: int = 500,
+                   tolerance: float = 1e-6,
                    rounds_per_job: int = 4) -> DataFrame:
     """(paper_id, pagerank) over citations between papers; scores sum to 1.
 
@@ -243,7 +243,8 @@ def paper_pagerank(refs: DataFrame, papers: DataFrame, damping: float = 0.85,
     needs a global sum.  Rounds run ``rounds_per_job`` at a time as one job, and
     stop when no score moved by more than ``tolerance`` relative to itself
     over the last block of rounds; the remaining error is then below
-    ``tolerance * d / (1 - d)`` relative.  Edges are checkpointed once, partitioned
+    ``tolerance * d / (1 - d)`` relative.  Damping makes every later term smaller, so
+    the rounds always end.  Edges are checkpointed once, partitioned
     by citing paper; each round is persisted and checkpointed periodically.
     """
     nodes = cut_lineage(papers.select("paper_id").distinct())
@@ -261,7 +262,7 @@ def paper_pagerank(refs: DataFrame, papers: DataFrame, damping: float = 0.85,
     base = 1.0 / n
     u = cut_lineage(nodes.withColumn("u", F.lit(base)))
     cached = None
-    for _ in range(0, max_iterations, rounds_per_job):
+    while True:
         state = u.select("paper_id", "u")
         for _ in range(rounds_per_job):
             # Each round reads the previous state once, so chained rounds grow

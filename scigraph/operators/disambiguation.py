@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from scigraph.functions.text import name_key
-from scigraph.operators.collaboration import coauthor_pairs, connected_components, star_edges
+from scigraph.operators.collaboration import coauthor_pairs, component_labels, star_edges
 
 
 def author_name_keys(paa: DataFrame) -> DataFrame:
@@ -46,7 +46,7 @@ def author_disambiguation(paa: DataFrame) -> DataFrame:
     evidence = (by_affiliation.unionByName(by_coauthor).join(key_of, "author_id")
                 .select(F.concat_ws("|", "name_key", "evidence").alias("group"), "author_id"))
     links = star_edges(evidence, "group", "author_id")
-    labels = connected_components(keys.select(F.col("author_id").alias("id")), links)
+    labels = component_labels(keys.select(F.col("author_id").alias("id")), links)
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("person_size"))
     return (labels.join(sizes, "label")
             .select(F.col("id").alias("author_id"), F.col("label").alias("person_id"), "person_size")

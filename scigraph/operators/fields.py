@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -105,12 +107,12 @@ def field_cooccurrence(pfos: DataFrame) -> DataFrame:
             .groupBy("field1", "field2").agg(F.count(F.lit(1)).alias("papers")))
 
 
-def field_descendants(children: DataFrame, max_depth: int = 64) -> DataFrame:
+def field_descendants(children: DataFrame) -> DataFrame:
     """(ancestor_id, descendant_id, distance): transitive closure with shortest distance.
 
     Breadth-first: each round extends the pairs found in the previous round by
     one edge and keeps only pairs not seen before, so a pair's first distance
-    is its shortest.
+    is its shortest.  Rounds end when no new pair is found, whatever the depth.
     """
     edges = (children.where(F.col("field_of_study_id") != F.col("child_field_of_study_id"))
              .select(F.col("field_of_study_id").alias("parent"),
@@ -120,7 +122,7 @@ def field_descendants(children: DataFrame, max_depth: int = 64) -> DataFrame:
                          F.lit(1).alias("distance"))
     reach = cut_lineage(reach)
     frontier = reach
-    for depth in range(2, max_depth + 1):
+    for depth in count(2):
         step = (frontier.join(edges, frontier["descendant_id"] == edges["parent"])
                 .select("ancestor_id", F.col("child").alias("descendant_id"))
                 .where(F.col("ancestor_id") != F.col("descendant_id"))

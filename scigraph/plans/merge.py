@@ -4,12 +4,12 @@ Batches may arrive split in any way, in any order, and more than once.  Both
 merges are idempotent: merging a batch again leaves the table unchanged.
 
 * :func:`upsert_batch` keeps one row per key, preferring the row with the later
-  ordering value (ties go to the incoming row).  Each merge writes the hash
-  buckets it touches as a new version; readers take every bucket from its
-  newest version.
+  ordering value (NULL comes first, ties go to the incoming row).  Each merge
+  writes the hash buckets it touches as a new version; readers take every bucket
+  from its newest version.
 * :func:`merge_distinct_batch` keeps distinct rows.  Each batch appends only the
-  rows no other batch holds, into a folder named after the batch, so replaying a
-  batch rewrites that folder with the same rows.
+  rows no other batch holds, into a folder named after the batch.  A batch that
+  has committed is skipped, so no merge writes where it reads.
 """
 
 from __future__ import annotations
@@ -67,6 +67,17 @@ def read_latest(spark: SparkSession, target: str, schema, buckets: set[int] | No
     return spark.read.schema(schema).parquet(*paths)
 
 
+def _check_buckets(spark: SparkSession, target: str, buckets: int) -> None:
+    """Keep the bucket count of a table: another one would file a key twice."""
+    mark = f"{target}/_buckets"
+    if path_exists(spark, mark):
+        stored = spark.read.schema("buckets int").json(mark).first()["buckets"]
+        if stored != buckets:
+            raise ValueError(f"{target} has {stored} buckets, not {buckets}")
+    else:
+        spark.range(1).select(F.lit(buckets).alias("buckets")).write.mode("overwrite").json(mark)
+
+
 def _bucket_of(key: list[str], buckets: int):
     return F.pmod(F.xxhash64(*[F.col(k) for k in key]), F.lit(buckets)).cast("int")
 
@@ -80,38 +91,50 @@ def upsert_batch(spark: SparkSession, target: str, batch: DataFrame, key: list[s
     readers take each bucket from the newest committed version that has it,
     so a failed merge leaves the previous state readable.
     """
+    _check_buckets(spark, target, buckets)
     schema = batch.schema
-    cols = batch.columns
+    # A struct is never NULL, so rows without an ordering value take part.
     incoming = (batch.groupBy(*key)
-                .agg(F.max_by(F.struct(*cols), F.col(order_col)).alias("_row"))
-                .select("_row.*")
+                .agg(F.max_by(F.struct(*batch.columns), F.struct(F.col(order_col))).alias("_new"))
+                .select("_new", *[F.col(f"_new.{k}").alias(k) for k in key])
                 .withColumn("_bucket", _bucket_of(key, buckets)))
     touched = {r[0] for r in incoming.select("_bucket").distinct().collect()}
-    current = read_latest(spark, target, schema, touched)
-    cur = current.select(*[F.col(c).alias(f"_c_{c}") for c in cols])
-    joined = incoming.join(cur, [incoming[k] == cur[f"_c_{k}"] for k in key], "full_outer")
-    take_incoming = (incoming[key[0]].isNotNull()
-                     & (cur[f"_c_{key[0]}"].isNull()
-                        | (F.coalesce(incoming[order_col] >= cur[f"_c_{order_col}"], F.lit(True)))))
-    merged = joined.select(*[F.when(take_incoming, incoming[c]).otherwise(cur[f"_c_{c}"]).alias(c)
-                             for c in cols])
+    current = read_latest(spark, target, schema, touched).select(
+        F.struct(*batch.columns).alias("_old"), *[F.col(k).alias(f"_old_{k}") for k in key])
+    joined = incoming.join(current, [incoming[k].eqNullSafe(current[f"_old_{k}"]) for k in key], "full_outer")
+    new, old = F.col(f"_new.{order_col}"), F.col(f"_old.{order_col}")
+    later = F.col("_old").isNull() | old.isNull() | F.coalesce(new >= old, F.lit(False))
+    merged = joined.select(F.when(F.col("_new").isNotNull() & later, F.col("_new")).otherwise(F.col("_old")).alias("_row")).select("_row.*")
     version = (latest_version(spark, target) or 0) + 1
-    (merged.withColumn("_bucket", _bucket_of(key, buckets))
+    (merged.withColumn("_bucket", _bucket_of(key, buckets)).repartition("_bucket")
      .write.mode("overwrite").partitionBy("_bucket").parquet(f"{target}/version={version}"))
     return version
 
 
-def merge_distinct_batch(spark: SparkSession, target: str, batch: DataFrame, batch_id: str) -> None:
-    """Append the batch's distinct rows not held by any other batch folder of ``target``."""
+def _committed_batches(spark: SparkSession, target: str) -> list[str]:
+    if not path_exists(spark, target):
+        return []
+    jvm, hpath, fs = _fs(spark, target)
+    names = [status.getPath().getName() for status in fs.listStatus(hpath)]
+    return [f"{target}/{n}" for n in names
+            if n.startswith("batch=") and path_exists(spark, f"{target}/{n}/_SUCCESS")]
+
+
+def merge_distinct_batch(spark: SparkSession, target: str, batch: DataFrame, batch_id: str) -> bool:
+    """Append the batch's distinct rows that no other batch holds; False if it was merged before.
+
+    NULLs are equal to each other.
+    """
+    path, others = f"{target}/batch={batch_id}", _committed_batches(spark, target)
+    if path in others:
+        return False
     rows = batch.distinct()
-    if path_exists(spark, target):
-        others = (spark.read.schema(batch.schema).parquet(f"{target}/batch=*")
-                  .where(~F.input_file_name().contains(f"/batch={batch_id}/")))
-        rows = rows.join(others, batch.columns, "left_anti")
-    rows.write.mode("overwrite").parquet(f"{target}/batch={batch_id}")
+    if others:
+        rows = rows.subtract(spark.read.schema(batch.schema).parquet(*others))
+    rows.write.mode("overwrite").parquet(path)
+    return True
 
 
 def read_distinct(spark: SparkSession, target: str, schema) -> DataFrame:
-    if not path_exists(spark, target):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(f"{target}/batch=*")
+    paths = _committed_batches(spark, target)
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)

@@ -8,6 +8,8 @@ that store results write under the session's shared checkpoint folder (or an
 
 from __future__ import annotations
 
+from zlib import crc32
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,8 +21,12 @@ from scigraph.sources import abstracts, csv_io, vectors
 from scigraph.sources.tables import ENTITY_TABLES, RELATION_TABLES, SNAPSHOT_SCHEMAS, Snapshot
 
 
-def _out(spark: SparkSession, out: str | None, name: str) -> str:
-    return out if out else shared_dir(spark, name)
+def _out(spark: SparkSession, root: str, out: str | None, name: str) -> str:
+    """``out``, or a folder for this application, snapshot and table, so that no other run replaces it."""
+    if out:
+        return out
+    snapshot = f"{root.rstrip('/').rpartition('/')[2]}-{crc32(root.rstrip('/').encode()):08x}"
+    return shared_dir(spark, f"{spark.sparkContext.applicationId}/{snapshot}/{name}")
 
 
 # -- loading -----------------------------------------------------------------
@@ -44,7 +50,7 @@ def abstract_text(spark: SparkSession, root: str) -> DataFrame:
 
 def invalid_abstracts(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Writes the quarantined abstract rows with their reason and returns them."""
-    path = _out(spark, out, "invalid_abstracts")
+    path = _out(spark, root, out, "invalid_abstracts")
     replace_table(abstracts.invalid_abstracts(Snapshot(spark, root).paper_abstracts), path)
     return read_back(spark, path)
 
@@ -66,7 +72,7 @@ def graph_statistics_report(spark: SparkSession, root: str, out: str | None = No
     relation = (counts.table_counts({n: t.table(n) for n in RELATION_TABLES})
                 .withColumn("kind", F.lit("relation")))
     report = entity.unionByName(relation).select("table_name", "kind", "row_count")
-    path = _out(spark, out, "graph_statistics_report")
+    path = _out(spark, root, out, "graph_statistics_report")
     replace_table(report.coalesce(1), path)
     return read_back(spark, path)
 
@@ -78,7 +84,7 @@ def snapshot_ingest(spark: SparkSession, root: str, out: str | None = None) -> D
     of the same snapshot, and the counts are taken from the stored copy.
     """
     t = Snapshot(spark, root)
-    base = _out(spark, out, "snapshot")
+    base = _out(spark, root, out, "snapshot")
     parts = []
     for name in SNAPSHOT_SCHEMAS:
         path = f"{base}/{name}"
@@ -114,7 +120,7 @@ def degree_distribution(spark: SparkSession, root: str) -> DataFrame:
 
 def coauthor_degree_report(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Writes per-author degrees and the degree histogram; returns the histogram."""
-    base = _out(spark, out, "coauthor_degree_report")
+    base = _out(spark, root, out, "coauthor_degree_report")
     degrees = collaboration.author_degree(Snapshot(spark, root).paper_author_affiliations)
     replace_table(degrees, f"{base}/author_degree")
     stored = read_back(spark, f"{base}/author_degree")
@@ -212,7 +218,7 @@ def clean_references(spark: SparkSession, root: str, out: str | None = None) ->
     """Writes the cleaned citation table and the dropped rows; returns the cleaned table."""
     t = Snapshot(spark, root)
     kept, dropped = citations.clean_references(t.paper_references, t.papers)
-    base = _out(spark, out, "clean_references")
+    base = _out(spark, root, out, "clean_references")
     replace_table(kept, f"{base}/citations")
     replace_table(dropped, f"{base}/dropped")
     return read_back(spark, f"{base}/citations")
@@ -254,7 +260,7 @@ def field_trend(spark: SparkSession, root: str, name: str | None = None,
 def top_field_trends(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Writes the yearly trend of every top-level field and returns it."""
     t = Snapshot(spark, root)
-    path = _out(spark, out, "top_field_trends")
+    path = _out(spark, root, out, "top_field_trends")
     replace_table(fields.top_field_trends(t.papers, t.paper_fields_of_study, t.fields_of_study), path)
     return read_back(spark, path)
 
@@ -397,7 +403,7 @@ def similar_fields(spark: SparkSession, root: str, seed: int | None = None, k: i
 def entity_similarity_report(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Writes the 20 nearest same-type entities of every entity and returns the table."""
     t = Snapshot(spark, root)
-    path = _out(spark, out, "entity_similarity_report")
+    path = _out(spark, root, out, "entity_similarity_report")
     replace_table(similarity.entity_neighbours(_entity_vectors(t)), path)
     return read_back(spark, path)
 
@@ -452,7 +458,7 @@ def recommend_papers(spark: SparkSession, root: str, seed: int | None = None,
 def paper_recommendation_report(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Writes the 20 best co-citation partners of every cited paper and returns them."""
     t = Snapshot(spark, root)
-    path = _out(spark, out, "paper_recommendation_report")
+    path = _out(spark, root, out, "paper_recommendation_report")
     replace_table(recommend.cocitation_recommendations(t.paper_references, t.papers), path)
     return read_back(spark, path)
 
@@ -494,7 +500,7 @@ def label_concepts(spark: SparkSession, root: str, k: int = 20, min_score: float
 def concept_labelling_report(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Rebuilds abstracts, writes their 20 best concepts and the quarantined rows; returns labels."""
     t = Snapshot(spark, root)
-    base = _out(spark, out, "concept_labelling_report")
+    base = _out(spark, root, out, "concept_labelling_report")
     replace_table(abstracts.invalid_abstracts(t.paper_abstracts), f"{base}/quarantine")
     replace_table(text.label_concepts(_model(t), t.fields_of_study), f"{base}/labels")
     return read_back(spark, f"{base}/labels")
@@ -549,6 +555,6 @@ def link_prediction(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
 def write_csv(spark: SparkSession, root: str, out: str | None = None,
               single_file: bool = True) -> DataFrame:
     """Exports papers per year as headered CSV, replacing the folder, and reads it back."""
-    path = _out(spark, out, "papers_per_year_csv")
+    path = _out(spark, root, out, "papers_per_year_csv")
     csv_io.write_csv(fields.papers_per_year(Snapshot(spark, root).papers), path, single_file=single_file)
     return csv_io.scan_csv(spark, path)

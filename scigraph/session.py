@@ -51,6 +51,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         return os.path.dirname(current.rstrip("/"))
     configured = sc.getConf().get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local[") and sc.master != "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         configured = tempfile.mkdtemp(prefix="scigraph-checkpoints-")
     sc.setCheckpointDir(configured)
     return configured
