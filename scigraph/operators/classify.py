@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from scigraph.operators.citations import top_fields_of_papers
@@ -57,7 +57,7 @@ def train_field_classifier(docs: DataFrame, pfos: DataFrame, fields: DataFrame,
 
 
 def predict_fields(featurizer, models: dict, docs: DataFrame, threshold: float = 0.5) -> DataFrame:
-    """(paper_id, field_of_study_id, probability) for every field scoring at least ``threshold``."""
+    """(paper_id, field_of_study_id, probability): fields scoring at least ``threshold``, and always the best one."""
     from pyspark.ml.functions import vector_to_array
 
     feats = featurizer.transform(docs).select("paper_id", "features")
@@ -73,7 +73,9 @@ def predict_fields(featurizer, models: dict, docs: DataFrame, threshold: float =
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out.where(F.col("probability") >= threshold)
+    best_first = Window.partitionBy("paper_id").orderBy(F.desc("probability"), "field_of_study_id")
+    return (out.withColumn("_place", F.row_number().over(best_first))
+            .where((F.col("probability") >= threshold) | (F.col("_place") == 1)).drop("_place"))
 
 
 def label_unlinked_papers(docs: DataFrame, pfos: DataFrame, fields: DataFrame) -> DataFrame:
