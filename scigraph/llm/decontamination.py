@@ -1,14 +1,16 @@
 """Finding training documents that hold passages of benchmark items.
 
 One pass over the corpus cuts out the passages around every word n-gram that a
-test item has too, and counts these n-grams.  The rare ones are seeds: a passage
-with a seed is aligned with the seed's item by the Smith-Waterman algorithm over
-words, so that edited and paraphrased copies are found too.
+test item has too and aligns them with the item by the Smith-Waterman algorithm
+over words, so that edited and paraphrased copies are found too.
 
-Every item keeps at least half of its n-grams as seeds, however often they
-occur, so an item copied into many documents is still found.  Items are handled
-in blocks of bounded size, each sent to all tasks.  Null and empty texts hold
-nothing, and items of fewer words than an n-gram are not searched for.
+Every shared n-gram is a seed, however often it occurs: an edited copy may have
+no rare one left.  Only passages with too few of the item's words to reach the
+score are not aligned.  A copy without any n-gram of its item is not found.
+
+Items are handled in blocks of bounded size, each sent to all tasks.  Null and
+empty texts hold nothing, and items of fewer words than an n-gram are not
+searched for.
 
 Words are the parts of a text between white space, in lower case and without
 punctuation.
@@ -16,6 +18,7 @@ punctuation.
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Iterator
 
@@ -24,15 +27,12 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scigraph.session import cut_lineage
-
 GRAM = 3
 LEAST_SCORE = 0.5
 BLOCK_CHARS = 16_000_000
 
 _SIGNS = re.compile(r"[\W_]+")
 _STEP = np.uint64(0x9E3779B97F4A7C15)
-AREAS = "doc_id long, owner int, words binary, grams array<long>"
 
 
 def words_of(text: str | None) -> list[str]:
@@ -55,11 +55,13 @@ class _Numbers(dict):
 class Items:
     """Test items as arrays of word numbers, with a sorted index of their n-grams."""
 
-    def __init__(self, items: list[tuple[int, str]], gram: int):
+    def __init__(self, items: list[tuple[int, str]], gram: int, least: float):
         self.gram, vocabulary = gram, {}
         self.ids = [item for item, _ in items]
         self.words = [np.array([vocabulary.setdefault(w, len(vocabulary) + 1) for w in words_of(text)], dtype=np.int64)
                       for _, text in items]
+        self.distinct = [np.unique(words) for words in self.words]
+        self.needed = [max(math.ceil(round(least * len(words), 6)), 1) for words in self.words]
         self.known = _Numbers(vocabulary)
         grams = [self.grams(words) for words in self.words]
         order = np.argsort(np.concatenate([*grams, np.empty(0, np.int64)]), kind="stable")
@@ -86,41 +88,44 @@ class Items:
             known &= words[i:i + count] > 0
         return np.where(known, value, np.uint64(0)).view(np.int64)
 
-    def areas(self, text: str | None) -> list[tuple[int, bytes, list[int]]]:
-        """Passages around the n-grams shared with an item: the item's index, the words, the n-grams.
+    def areas(self, text: str | None) -> Iterator[tuple[int, np.ndarray]]:
+        """Passages around the n-grams shared with an item: the item's index and the words.
 
-        N-grams that would align at nearly the same place share a passage.
+        N-grams that would align at nearly the same place share a passage.  An
+        alignment that reaches the needed score lies within the passage of each
+        of its n-grams, as every added word costs 1.
         """
         words = self.numbers(text)
         grams = self.grams(words)
         at = np.flatnonzero(grams)
         first = np.searchsorted(self.keys, grams[at], side="left")
         last = np.searchsorted(self.keys, grams[at], side="right")
-        starts: dict[int, list[tuple[int, int]]] = {}
+        starts: dict[int, list[int]] = {}
         for place, lo, hi in zip(*[x[last > first].tolist() for x in (at, first, last)]):
             for k in range(lo, hi):
-                starts.setdefault(int(self.owner[k]), []).append((place - int(self.place[k]), int(grams[place])))
-        out = []
+                starts.setdefault(int(self.owner[k]), []).append(place - int(self.place[k]))
         for i, found in starts.items():
             found.sort()
-            slack, held = len(self.words[i]) // 2, []
-            for n, (start, gram) in enumerate(found):
-                held.append(gram)
-                if n + 1 == len(found) or found[n + 1][0] > found[n - len(held) + 1][0] + slack // 2:
-                    lo = found[n - len(held) + 1][0]
-                    area = words[max(lo - slack, 0):start + len(self.words[i]) + slack]
-                    out.append((i, area.astype(np.int32).tobytes(), sorted(set(held))))
-                    held = []
-        return out
-
-    def seeds(self, counts: dict[int, int]) -> list[set[int]]:
-        """Per item the n-grams at most twice as frequent in the corpus as the item's median n-gram."""
-        out = []
-        for words in self.words:
-            grams = self.grams(words).tolist()
-            most = 2 * np.median([counts.get(g, 0) for g in grams]) if grams else 0
-            out.append({g for g in grams if counts.get(g, 0) <= most})
-        return out
+            slack, lo = len(self.words[i]) - self.needed[i], found[0]
+            for start, after in zip(found, [*found[1:], math.inf]):
+                if after > lo + slack // 2:
+                    yield i, words[max(lo - slack, 0):start + len(self.words[i]) + slack]
+                    lo = after
+
+    def could_reach(self, i: int, area: np.ndarray) -> bool:
+        """Whether the item's score could be reached if all its words in ``area`` were in order."""
+        own = self.distinct[i]
+        shared = own[np.minimum(np.searchsorted(own, area), len(own) - 1)] == area
+        total = np.concatenate([[0], np.cumsum(np.where(shared, 1, -1))])
+        return (total - np.minimum.accumulate(total)).max() >= self.needed[i]
+
+    def held_in(self, text: str | None) -> Iterator[tuple[int, float]]:
+        """Items that the text holds, with the alignment score as a share of the item's words."""
+        for i, area in self.areas(text):
+            if self.could_reach(i, area):
+                score = align(self.words[i], area)
+                if score >= self.needed[i]:
+                    yield self.ids[i], score / len(self.words[i])
 
 
 def align(item: np.ndarray, text: np.ndarray) -> int:
@@ -157,28 +162,14 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, gram: int = G
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     results = []
     for block in _blocks(benchmark, block_chars):
-        items = Items(block, gram)
-
-        def cut(batches, items=items):
-            for pdf in batches:
-                rows = [(doc, *area) for doc, text in zip(pdf["doc_id"], pdf["text"]) for area in items.areas(text)]
-                yield pd.DataFrame(rows, columns=["doc_id", "owner", "words", "grams"])
-
-        areas = cut_lineage(texts.mapInPandas(cut, AREAS))
-        counts = areas.select(F.explode("grams").alias("gram")).groupBy("gram").count()
-        seeds = items.seeds(dict(counts.collect()))
+        items = Items(block, gram, least)
 
-        def score(batches, items=items, seeds=seeds):
+        def score(batches, items=items):
             for pdf in batches:
-                rows = []
-                for doc, i, words, grams in zip(pdf["doc_id"], pdf["owner"], pdf["words"], pdf["grams"]):
-                    if not seeds[i].isdisjoint(grams.tolist()):
-                        share = align(items.words[i], np.frombuffer(words, dtype=np.int32)) / len(items.words[i])
-                        if share >= least:
-                            rows.append((doc, items.ids[i], share))
+                rows = [(doc, *held) for doc, text in zip(pdf["doc_id"], pdf["text"]) for held in items.held_in(text)]
                 yield pd.DataFrame(rows, columns=["doc_id", "item_id", "score"])
 
-        results.append(areas.mapInPandas(score, "doc_id long, item_id long, score double"))
+        results.append(texts.mapInPandas(score, "doc_id long, item_id long, score double"))
     out = results[0]
     for more in results[1:]:
         out = out.unionByName(more)
