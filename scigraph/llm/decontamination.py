@@ -4,6 +4,9 @@ One pass over the corpus cuts out the passages around every word n-gram that a
 test item has too and aligns them with the item by the Smith-Waterman algorithm
 over words, so that edited and paraphrased copies are found too.
 
+A document holds an item if the alignment covers half of it, or a fixed number
+of words: a passage of a long item is as telling as a short item in full.
+
 Every shared n-gram is a seed, however often it occurs: an edited copy may have
 no rare one left.  Only passages with too few of the item's words to reach the
 score are not aligned.  A copy without any n-gram of its item is not found.
@@ -29,6 +32,8 @@ from pyspark.sql import functions as F
 
 GRAM = 3
 LEAST_SCORE = 0.5
+# Unrelated texts hardly ever have so many words in common in the same order.
+LEAST_WORDS = 13
 BLOCK_CHARS = 16_000_000
 
 _SIGNS = re.compile(r"[\W_]+")
@@ -55,13 +60,13 @@ class _Numbers(dict):
 class Items:
     """Test items as arrays of word numbers, with a sorted index of their n-grams."""
 
-    def __init__(self, items: list[tuple[int, str]], gram: int, least: float):
+    def __init__(self, items: list[tuple[int, str]], gram: int, least: float, least_words: int):
         self.gram, vocabulary = gram, {}
         self.ids = [item for item, _ in items]
         self.words = [np.array([vocabulary.setdefault(w, len(vocabulary) + 1) for w in words_of(text)], dtype=np.int64)
                       for _, text in items]
         self.distinct = [np.unique(words) for words in self.words]
-        self.needed = [max(math.ceil(round(least * len(words), 6)), 1) for words in self.words]
+        self.needed = [max(min(math.ceil(round(least * len(words), 6)), least_words), 1) for words in self.words]
         self.known = _Numbers(vocabulary)
         grams = [self.grams(words) for words in self.words]
         order = np.argsort(np.concatenate([*grams, np.empty(0, np.int64)]), kind="stable")
@@ -153,16 +158,17 @@ def _blocks(benchmark: DataFrame, block_chars: int) -> Iterator[list[tuple[int,
 
 
 def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, gram: int = GRAM, least: float = LEAST_SCORE,
-                            block_chars: int = BLOCK_CHARS) -> DataFrame:
+                            block_chars: int = BLOCK_CHARS, least_words: int = LEAST_WORDS) -> DataFrame:
     """Pairs of a document and a test item that it holds: doc_id, item_id, score.
 
-    ``score`` is the alignment score as a share of the item's words.  Documents
-    with the same id count as one.
+    ``score`` is the alignment score as a share of the item's words.  It is at
+    least ``least``, or stands for ``least_words`` words or more.  Documents with
+    the same id count as one.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     results = []
     for block in _blocks(benchmark, block_chars):
-        items = Items(block, gram, least)
+        items = Items(block, gram, least, least_words)
 
         def score(batches, items=items):
             for pdf in batches:
