@@ -3,7 +3,7 @@
 Four kinds are found by exact rules: e-mail addresses, IP addresses, payment
 card numbers and international phone numbers.  Credentials (keys, passwords,
 tokens) have no exact rule.  Three kinds of weak labellers vote on every
-long mixed token: its shape (regular expressions), the key word before it (a
+long token and every value after a key word: its shape (regular expressions), the key word before it (a
 gazetteer) and how it is written into the text (context).  Expectation
 maximisation over the counts of vote patterns estimates how reliable each
 labeller is; a logistic span classifier trained on the resulting
@@ -34,10 +34,16 @@ PATTERNS = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 
-# A long token, with the assignment before it if there is one.
-SECRET = r"(?<![A-Za-z0-9_])(?:[A-Za-z_]{2,30}\x20?[=:]\x20?)?[\x22']?(?<![A-Za-z0-9])[A-Za-z0-9]{16,64}+(?![A-Za-z0-9])"
-SECRET_SHAPE = r"(?:AKIA[0-9A-Z]{16}|[0-9a-f]{18}|[0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{64}|gh[pousr][0-9A-Za-z]{36})$"
-SECRET_WORD = r"(?i)(?:password|passwd|pwd|secret|token|api_?key|access_?key|auth|credential|bearer)"
+SECRET_WORD = r"(?i:password|passwd|pwd|secret|token|api_?key|access_?key|auth(?!or)|credential|bearer)"
+# A long token, with the assignment before it if there is one.  After a key word a
+# short value with a digit will do.  Signs belong to a token only between letters
+# and digits, but for the equals signs that fill up base64.
+_TOKEN = r"[A-Za-z0-9]++(?:[_/+.=-]++[A-Za-z0-9]++)*+={0,2}+"
+SECRET = (r"(?<![A-Za-z0-9_])(?:"
+          rf"(?=[A-Za-z_]{{0,24}}{SECRET_WORD})[A-Za-z_]{{2,30}}\x20?[=:]\x20?[\x22']?(?=[A-Za-z_/+.=-]{{0,40}}[0-9])(?=[A-Za-z0-9_/+.=-]{{6}}){_TOKEN}"
+          rf"|(?:[A-Za-z_]{{2,30}}\x20?[=:]\x20?)?[\x22']?(?<![A-Za-z0-9])(?=[A-Za-z0-9_/+.=-]{{16}}){_TOKEN})")
+SECRET_SHAPE = (r"(?:AKIA[0-9A-Z]{16}|[0-9a-f]{18}|[0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{64}|gh[pousr]_[0-9A-Za-z]{36}"
+                r"|[a-z]{2}_(?:live|test)_[0-9A-Za-z]{16,})$")
 
 SPANS = "array<struct<kind:string,start:bigint,stop:bigint,found:string>>"
 
@@ -94,14 +100,16 @@ def exact_spans(text: Column) -> Column:
 
 def _votes(found: Column) -> list[Column]:
     """1 for, 0 against, -1 no opinion: shape, key word, assignment or quotes, mix of digits and letters."""
-    token = F.regexp_extract(found, "[A-Za-z0-9]+$", 0)
+    token = F.regexp_replace(found, "^(?:[A-Za-z_]+\x20?[=:]\x20?)?[\x22']?", "")
     key = F.regexp_extract(found, "^([A-Za-z_]+)\x20?[=:]", 1)
     digits = F.length(_digits(token)) / F.length(token)
+    # Shape and mix tell nothing about values as short as a password.
+    short = F.length(token) < 16
     return [
-        found.rlike(SECRET_SHAPE).cast("int"),
+        F.when(short, -1).otherwise(found.rlike(SECRET_SHAPE).cast("int")),
         F.when(key == "", -1).otherwise(key.rlike(SECRET_WORD).cast("int")),
         F.when(found.rlike("[=:\x22']"), 1).otherwise(-1),
-        (digits.between(0.1, 0.9) & token.rlike("[0-9][A-Za-z]+[0-9]")).cast("int"),
+        F.when(short, -1).otherwise((digits.between(0.1, 0.9) & token.rlike("[0-9][A-Za-z]+[0-9]")).cast("int")),
     ]
 
 
