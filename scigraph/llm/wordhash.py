@@ -29,3 +29,9 @@ def sequence_hashes(hashes: np.ndarray, n: int) -> np.ndarray:
     for i in range(1, n):
         out = out * _STEP + hashes[i:i + count]
     return mixed(out)
+
+
+def joined_hashes(hashes: np.ndarray, apart: int) -> np.ndarray:
+    """Hashes of longer runs of words, each made of two shorter ones that start ``apart`` words apart."""
+    count = max(len(hashes) - apart, 0)
+    return mixed(hashes[:count] * _STEP + hashes[apart:apart + count])
