@@ -18,8 +18,8 @@ def all_runs(words):
             while i + q < len(words) and words[i] == words[i + q]:
                 i += 1
             stretch = words[start:i + q]
-            smallest = all(any(stretch[t] != stretch[t + r] for t in range(len(stretch) - r)) for r in range(1, q))
-            if len(stretch) >= max(6, 4 * q) and smallest:
+            long_enough = len(stretch) >= max(6, 4 * q)
+            if long_enough and all(stretch[r:] != stretch[:-r] for r in range(1, q)):
                 found.append((start, len(stretch), q))
             i += 1
     return sorted(found)
