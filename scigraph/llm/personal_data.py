@@ -193,25 +193,26 @@ def personal_data_report(spark, root: str) -> DataFrame:
                         _span_list(F.concat("exact", "secrets")).alias("spans"))
 
 
+def _masked(text: Column, spans: Column) -> Column:
+    """``text`` with every group of overlapping spans replaced by the kind of its first one."""
+    def step(acc: Column, span: Column) -> Column:
+        fresh = span["start"] >= acc["at"]
+        before = F.substr(text, (acc["at"] + 1).cast("int"), (span["start"] - acc["at"]).cast("int"))
+        return F.struct(F.greatest(acc["at"], span["stop"]).alias("at"),
+                        F.when(fresh, F.concat(acc["out"], before, F.lit("<"), span["kind"], F.lit(">"))).otherwise(acc["out"]).alias("out"))
+
+    ordered = F.array_sort(F.transform(spans, lambda s: F.struct(s["start"], s["stop"], s["kind"])))
+    start = F.struct(F.lit(0).cast("long").alias("at"), F.lit("").alias("out"))
+    return F.aggregate(ordered, start, step, lambda acc: F.concat(acc["out"], F.substr(text, (acc["at"] + 1).cast("int"))))
+
+
 def mask_personal_data(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """Replace every span with its kind in angle brackets, for example ``<email>``; other text stays.
 
-    Kinds are replaced one after another in the order card, phone, ip, email,
-    secret, so a number inside an already masked span is not masked twice.
-    Null texts stay null.
+    All kinds are found on the original text before anything is replaced.  Where spans overlap, their
+    whole extent gives way to one placeholder, with the kind that starts first.  Null texts stay null.
     """
-    weights = train_secret_classifier(docs, text_col)
-    out = docs
-    for kind in ("email", "phone", "card", "ip", "secret"):
-        text = F.col(text_col)
-        spans = secret_spans(text, weights) if kind == "secret" else _spans(
-            text, PATTERNS[kind], kind, lambda found, k=kind: _valid(k, found))
-        out = out.withColumn("_spans", spans)
-        masked = F.aggregate(
-            "_spans", F.struct(F.lit(0).cast("long").alias("at"), F.lit("").alias("out")),
-            lambda acc, s: F.struct(s["stop"].alias("at"), F.concat(
-                acc["out"], F.substr(text, (acc["at"] + 1).cast("int"), (s["start"] - acc["at"]).cast("int")),
-                F.lit(f"<{kind}>")).alias("out")),
-            lambda acc: F.concat(acc["out"], F.substr(text, (acc["at"] + 1).cast("int"))))
-        out = out.withColumn(text_col, F.when(F.size("_spans") > 0, masked).otherwise(text)).drop("_spans")
-    return out
+    weights, text = train_secret_classifier(docs, text_col), F.col(text_col)
+    # The list of spans is bound once, so that it is neither computed twice nor kept as a column.
+    found = F.array(F.concat(exact_spans(text), secret_spans(text, weights)))
+    return docs.withColumn(text_col, F.transform(found, lambda s: F.when(F.size(s) > 0, _masked(text, s)).otherwise(text))[0])
