@@ -38,7 +38,7 @@ PERCENT = 80
 REGISTERS, BAND = 128, 4
 MANTISSA = 10
 BLOCK_MEMBERS = 4096
-BLOCK_SHINGLES = 2_000_000
+BLOCK_SHINGLES = 1_000_000
 
 SKETCH = "row long, n_shingles long, set_a long, set_b long, registers binary, bands array<long>"
 

@@ -62,7 +62,7 @@ def _count_stems(batches):
             words = {w for w in _WORD((text or "").lower()) if len(w) > 3}
             for stem in {s for w in words for s in _stems(w)}:
                 counts[stem, fold, toxic] += 1
-            if len(counts) > 400_000:
+            if len(counts) > 40_000:
                 yield rows()
                 counts.clear()
     yield rows()
@@ -114,7 +114,7 @@ def with_features(docs: DataFrame, lexicons: dict[int, dict[str, float]], text_c
             def weigh(word: str) -> float:
                 weight = known.get(word)
                 if weight is None:
-                    if len(known) > 500_000:
+                    if len(known) > 100_000:
                         known.clear()
                     weight = known[word] = max([lexicon.get(s, 0.0) for s in _stems(word)]) if len(word) > 3 else 0.0
                 return weight
