@@ -185,3 +185,35 @@ def concept_names_for(spark, ids: list[int], fields: DataFrame) -> DataFrame:
     """
     listed = spark.createDataFrame([(int(i),) for i in ids], "field_of_study_id bigint")
     return F.broadcast(listed).join(fields.select("field_of_study_id", "display_name"), "field_of_study_id")
+
+
+def infer_parents(pfos: DataFrame, fields: DataFrame) -> DataFrame:
+    """(field_of_study_id, parent_id): for each field the broader one it is most associated with.
+
+    Broader fields are those of a smaller level that share papers with it.  The association is the cosine
+    n / sqrt(a * b) of common papers n and each field's papers a and b, so that a field common to most
+    papers isn't everybody's parent.  Ties go to the nearer level, then to the smaller id.  As levels fall
+    towards the parent, no field is its own ancestor.
+    """
+    levels = fields.select("field_of_study_id", "level")
+    links = (pfos.select("paper_id", "field_of_study_id").distinct().join(levels.select("field_of_study_id"), "field_of_study_id", "left_semi"))
+    sizes = links.groupBy("field_of_study_id").agg(F.count("*").alias("papers")).join(levels, "field_of_study_id")
+    common = (member_pairs(links, "paper_id", "field_of_study_id").groupBy("left", "right").agg(F.count("*").alias("common")))
+    sides = [sizes.select(F.col("field_of_study_id").alias(side), F.struct(F.col("field_of_study_id").alias("id"), "level", "papers").alias(f"{side}_field"))
+             for side in ("left", "right")]
+    pairs = common.join(sides[0], "left").join(sides[1], "right").where("left_field.level <> right_field.level")
+    low_first = F.col("left_field.level") < F.col("right_field.level")
+    ranked = pairs.select(F.when(low_first, F.col("right_field.id")).otherwise(F.col("left_field.id")).alias("field_of_study_id"),
+                          F.when(low_first, F.col("left_field")).otherwise(F.col("right_field")).alias("parent"),
+                          (F.col("common") / F.sqrt(F.col("left_field.papers") * F.col("right_field.papers"))).alias("score"))
+    best = ranked.groupBy("field_of_study_id").agg(F.max(F.struct("score", "parent.level", (-F.col("parent.id")).alias("id"))).alias("best"))
+    return best.select("field_of_study_id", (-F.col("best.id")).alias("parent_id"))
+
+
+def known_edge_share(parents: DataFrame, children: DataFrame) -> DataFrame:
+    """(proposals, known_edges, share): how many inferred parents are edges of a known hierarchy."""
+    known = children.select(F.col("child_field_of_study_id").alias("field_of_study_id"), F.col("field_of_study_id").alias("parent_id"),
+                            F.lit(1).alias("known")).distinct()
+    return (parents.join(known, ["field_of_study_id", "parent_id"], "left")
+            .agg(F.count("*").alias("proposals"), F.count("known").alias("known_edges"))
+            .withColumn("share", F.try_divide("known_edges", "proposals")))

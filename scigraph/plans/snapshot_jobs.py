@@ -13,12 +13,13 @@ from zlib import crc32
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scigraph.operators import (citations, classify, collaboration, counts, disambiguation, embedding,
-                                fields, links, ner, quality, recommend, similarity, tagging, text, topics)
+from scigraph.operators import (citations, classify, collaboration, counts, disambiguation, embedding, entities,
+                                fields, growth, links, ner, quality, recommend, similarity, tagging, text, topics)
+from scigraph.plans import releases
 from scigraph.plans.storage import read_back, replace_table
-from scigraph.session import shared_dir
+from scigraph.session import scalar, shared_dir
 from scigraph.sources import abstracts, csv_io, vectors
-from scigraph.sources.tables import ENTITY_TABLES, RELATION_TABLES, SNAPSHOT_SCHEMAS, Snapshot
+from scigraph.sources.tables import ENTITY_TABLES, RELATION_TABLES, Snapshot
 
 
 def _out(spark: SparkSession, root: str, out: str | None, name: str) -> str:
@@ -86,7 +87,7 @@ def snapshot_ingest(spark: SparkSession, root: str, out: str | None = None) -> D
     t = Snapshot(spark, root)
     base = _out(spark, root, out, "snapshot")
     parts = []
-    for name in SNAPSHOT_SCHEMAS:
+    for name in ENTITY_TABLES + RELATION_TABLES:
         path = f"{base}/{name}"
         replace_table(t.table(name), path)
         stored = spark.read.schema(t.table(name).schema).parquet(path)
@@ -158,6 +159,27 @@ def affiliation_geo_output(spark: SparkSession, root: str) -> DataFrame:
     return collaboration.affiliation_geo_output(t.paper_author_affiliations, t.affiliations, t.papers)
 
 
+def collaboration_growth(spark: SparkSession, root: str) -> DataFrame:
+    t = Snapshot(spark, root)
+    return growth.collaboration_growth(t.paper_author_affiliations, t.papers)
+
+
+def collaboration_distance(spark: SparkSession, root: str, start: int | None = None) -> DataFrame:
+    """Steps from ``start``, by default the author with most co-authors (of several, the smallest id)."""
+    paa = Snapshot(spark, root).paper_author_affiliations
+    if start is None:
+        start = scalar(collaboration.author_degree(paa).orderBy(F.desc("degree"), "author_id").limit(1))
+    return growth.collaboration_distance(paa, start)
+
+
+def author_entities(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Writes the author table of the graph and returns it."""
+    t = Snapshot(spark, root)
+    path = _out(spark, root, out, "author_entities")
+    replace_table(entities.author_entities(t.paper_author_affiliations, t.papers, t.paper_references), path)
+    return read_back(spark, path)
+
+
 # -- citations -----------------------------------------------------------------
 
 def citation_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -305,6 +327,16 @@ def approx_field_authors(spark: SparkSession, root: str) -> DataFrame:
     return fields.approx_field_authors(t.paper_fields_of_study, t.paper_author_affiliations)
 
 
+def concept_hierarchy_inference(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Writes each field's inferred parent, and the share of proposals that the known hierarchy has; returns the parents."""
+    t = Snapshot(spark, root)
+    base = _out(spark, root, out, "concept_hierarchy_inference")
+    replace_table(fields.infer_parents(t.paper_fields_of_study, t.fields_of_study), f"{base}/parents")
+    parents = read_back(spark, f"{base}/parents")
+    replace_table(fields.known_edge_share(parents, t.field_of_study_children), f"{base}/quality")
+    return parents
+
+
 def title_term_trends(spark: SparkSession, root: str) -> DataFrame:
     return counts.title_term_trends(Snapshot(spark, root).papers)
 
@@ -333,6 +365,26 @@ def duplicate_title_detection(spark: SparkSession, root: str) -> DataFrame:
     return quality.duplicate_title_detection(Snapshot(spark, root).papers)
 
 
+def merged_papers(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Writes the work of every paper and the link tables between works; returns the counts per work."""
+    t = Snapshot(spark, root)
+    base = _out(spark, root, out, "merged_papers")
+    replace_table(entities.work_ids(t.papers), f"{base}/works")
+    works = read_back(spark, f"{base}/works")
+    moved = []
+    for name, columns in (("paper_author_affiliations", ["paper_id"]), ("paper_references", ["paper_id", "paper_reference_id"]),
+                          ("paper_fields_of_study", ["paper_id"])):
+        replace_table(entities.with_work_ids(t.table(name), works, *columns), f"{base}/{name}")
+        moved.append(read_back(spark, f"{base}/{name}"))
+    return entities.work_report(works, *moved)
+
+
+def conference_subgraph(spark: SparkSession, root: str, field: str | None = None, out: str | None = None) -> DataFrame:
+    """Writes the conference papers of a field as a snapshot of its own; returns the rows per table."""
+    name = _name(Snapshot(spark, root), field)
+    return releases.cut_conference_subgraph(spark, root, name, _out(spark, root, out, "conference_subgraph"))
+
+
 # -- similarity and recommendation ---------------------------------------------------
 
 def _entity_vectors(t: Snapshot) -> DataFrame:

@@ -7,10 +7,13 @@ and the columns a plan asks for, and filters reach the Parquet reader.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-# Declared schemas of the twelve snapshot tables, in column order.
+# Declared schemas of the snapshot tables, in column order.
 SNAPSHOT_SCHEMAS: dict[str, str] = {
     "papers": (
         "paper_id bigint, rank_value int, doi string, doc_type string, paper_title string, "
@@ -24,6 +27,7 @@ SNAPSHOT_SCHEMAS: dict[str, str] = {
         "original_author string, original_affiliation string"
     ),
     "paper_references": "paper_id bigint, paper_reference_id bigint",
+    "paper_citation_contexts": "paper_id bigint, paper_reference_id bigint, citation_context string",
     "paper_fields_of_study": "paper_id bigint, field_of_study_id bigint, score float",
     "paper_abstracts": "paper_id bigint, indexed_abstract string",
     "paper_embeddings": "entity_id bigint, data string",
@@ -93,7 +97,8 @@ class Snapshot:
 
 
 # The tab-separated dump of the full graph: file path under the dump root and
-# declared columns of each of its 19 tables, as published with the dataset.
+# declared columns of each of its 19 tables, as published with the dataset, and the two
+# vector tables that are delivered beside it.
 DUMP_CATALOG: dict[str, tuple[str, str]] = {
     "Affiliations": ("mag/Affiliations.txt", "AffiliationId bigint, Rank int, NormalizedName string, DisplayName string, GridId string, OfficialPage string, WikiPage string, PaperCount bigint, CitationCount bigint, Latitude float, Longitude float, CreatedDate date"),
     "Authors": ("mag/Authors.txt", "AuthorId bigint, Rank int, NormalizedName string, DisplayName string, LastKnownAffiliationId bigint, PaperCount bigint, CitationCount bigint, CreatedDate date"),
@@ -113,6 +118,8 @@ DUMP_CATALOG: dict[str, tuple[str, str]] = {
     "PaperResources": ("mag/PaperResources.txt", "PaperId bigint, ResourceType int, ResourceUrl string, SourceUrl string, RelationshipType int"),
     "PaperUrls": ("mag/PaperUrls.txt", "PaperId bigint, SourceType int, SourceUrl string"),
     "Papers": ("mag/Papers.txt", "PaperId bigint, Rank int, Doi string, DocType string, PaperTitle string, OriginalTitle string, BookTitle string, Year int, Date date, Publisher string, JournalId bigint, ConferenceSeriesId bigint, ConferenceInstanceId bigint, Volume string, Issue string, FirstPage string, LastPage string, ReferenceCount bigint, CitationCount bigint, EstimatedCitation bigint, OriginalVenue string, CreatedDate date"),
+    "EntityEmbeddings": ("embeddings/EntityEmbeddings.txt", "EntityId bigint, EntityType string, Data string"),
+    "PaperEmbeddings": ("embeddings/PaperEmbeddings.txt", "EntityId bigint, Data string"),
     "RelatedFieldOfStudy": ("advanced/RelatedFieldOfStudy.txt", "FieldOfStudyId1 bigint, Type1 string, FieldOfStudyId2 bigint, Type2 string, Rank float"),
 }
 
@@ -132,3 +139,31 @@ def read_dump_table(spark: SparkSession, dump_root: str, name: str, quoting: boo
     if not quoting:
         reader = reader.option("quote", "")
     return reader.csv(f"{dump_root.rstrip('/')}/{rel_path}")
+
+
+# Snapshot columns whose names differ from the dump's in more than their form.
+RENAMED = {"Rank": "rank_value", "Date": "pub_date"}
+
+
+def dump_name(table: str) -> str:
+    """Name in the dump of a snapshot table."""
+    return "PaperAbstractsInvertedIndex" if table == "paper_abstracts" else "".join(w.capitalize() for w in table.split("_"))
+
+
+def snapshot_column(name: str) -> str:
+    """Snapshot name of a dump column, for example paper_id for PaperId."""
+    return RENAMED.get(name) or re.sub("(?<!^)(?=[A-Z])", "_", name).lower()
+
+
+def read_dump_as_snapshot(spark: SparkSession, dump_root: str, table: str) -> DataFrame:
+    """A dump table under the snapshot's table and column names; columns the snapshot lacks are left out.
+
+    Lines end at line feeds only and fields at tabs only, so quotes, backslashes and spaces stay.
+    Empty fields and fields of another type than declared are null.
+    """
+    path, ddl = DUMP_CATALOG[dump_name(table)]
+    names = [snapshot_column(f.name) for f in StructType.fromDDL(ddl)]
+    lines = spark.read.option("lineSep", "\n").text(f"{dump_root.rstrip('/')}/{path}")
+    fields = lines.select(F.split("value", "\t", -1).alias("f"))
+    return fields.select(*[F.nullif(F.get("f", F.lit(names.index(c.name))), F.lit("")).try_cast(c.dataType).alias(c.name)
+                           for c in schema_of(table)])
