@@ -55,12 +55,13 @@ def member_pairs(members: DataFrame, group: str, member: str, *, relation: str =
     return pairs.select(*cols)
 
 
-def join_spread(rows: DataFrame, table: DataFrame, key: str, how: str = "inner", parts: int = 64) -> DataFrame:
-    """``rows`` joined with the one row that ``table`` has for their ``key``, hot keys split across tasks.
+def join_spread(rows: DataFrame, table: DataFrame, key: str | list[str], how: str = "inner", parts: int = 64) -> DataFrame:
+    """``rows`` joined with the few rows that ``table`` has for their ``key``, hot keys split across tasks.
 
-    Rows are dealt to ``parts`` sub-keys by a hash of their contents.  The table's row is first copied to
+    Rows are dealt to ``parts`` sub-keys by a hash of their contents.  The table's rows are first copied to
     the sub-keys that occur, at most ``parts`` a key, so no task holds more than its share of a hot key.
     """
+    keys = [key] if isinstance(key, str) else key
     dealt = rows.withColumn("_part", F.pmod(F.xxhash64(*rows.columns), F.lit(parts)))
-    spread = dealt.select(key, "_part").distinct().join(table, key)
-    return dealt.join(spread, [key, "_part"], how).drop("_part")
+    spread = dealt.select(*keys, "_part").distinct().join(table, keys)
+    return dealt.join(spread, [*keys, "_part"], how).drop("_part")

@@ -67,7 +67,7 @@ def build_search_index(docs: DataFrame, fields: DataFrame, children: DataFrame,
 
     replace_table(concept_phrases(fields), f"{out}/phrases")
     phrases = read_back(spark, f"{out}/phrases")
-    longest = scalar(phrases.agg(F.max("length")), 0)
+    longest = scalar(phrases.agg(F.max("length")), 1)
     found = (words.select("doc_id", F.explode(_phrases_of(F.col("words"), longest)).alias("phrase"))
              .join(phrases, "phrase").groupBy("doc_id", "field_of_study_id").agg(F.count("*").alias("tf")))
     replace_table(_postings(found, "field_of_study_id", lengths, n, mean).repartitionByRange("field_of_study_id", "doc_id")
@@ -88,7 +88,7 @@ def search(spark: SparkSession, index: str, question: str, k: int = 20) -> DataF
     Ties go to the smaller id.  Texts that share neither a word nor a related concept aren't returned.
     """
     phrases = read_back(spark, f"{index}/phrases")
-    longest = scalar(phrases.agg(F.max("length")), 0)
+    longest = scalar(phrases.agg(F.max("length")), 1)
     asked = spark.range(1).select(terms(F.lit(question)).alias("words")).select("words", _phrases_of(F.col("words"), longest).alias("runs")).first()
     # Both lists are as short as the question, so they reach the scans as filters.
     linked = [r[0] for r in phrases.where(F.col("phrase").isin(asked["runs"])).select("field_of_study_id").distinct().collect()]

@@ -7,7 +7,8 @@ document has), scaled to unit length.  A score is the dot product of two such
 vectors rounded to 6 places; it lies in [0, 1] and is 0.0 without a shared term.
 
 Texts are stored as sparse (id, term, weight) rows, so scoring is a join on
-term followed by a sum, with no Python in the plan.
+term followed by a sum, with no Python in the plan.  Terms that most texts have,
+and papers that most others cite, are split across tasks.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from scigraph.functions.text import terms
+from scigraph.operators.pairs import join_spread
 
 
 def term_counts(texts: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -47,7 +49,7 @@ class TfIdfModel:
     def weigh(self, tf: DataFrame, id_col: str) -> DataFrame:
         """(id, term, weight) scaled to unit length per id."""
         idf = F.log((F.lit(1.0 + self.n_docs)) / (1.0 + F.coalesce(F.col("df"), F.lit(0)))) + 1.0
-        raw = (tf.join(self.df, "term", "left")
+        raw = (join_spread(tf, self.df, "term", "left")
                .select(id_col, "term", (F.col("tf") * idf).alias("w")))
         # A text's norm over its own terms: one window per text, whose rows are
         # bounded by the text's distinct terms, instead of an aggregate joined back.
@@ -75,7 +77,7 @@ def text_similarity(model: TfIdfModel, pairs: DataFrame) -> DataFrame:
     w = model.document_weights()
     left = w.select(F.col(model.id_col).alias("paper_id1"), "term", F.col("weight").alias("w1"))
     right = w.select(F.col(model.id_col).alias("paper_id2"), "term", F.col("weight").alias("w2"))
-    sums = (pairs.join(left, "paper_id1").join(right, ["paper_id2", "term"])
+    sums = (join_spread(pairs.join(left, "paper_id1"), right, ["paper_id2", "term"])
             .groupBy("paper_id1", "paper_id2").agg(F.sum(F.col("w1") * F.col("w2")).alias("s")))
     return (pairs.join(sums, ["paper_id1", "paper_id2"], "left")
             .select("paper_id1", "paper_id2", _rounded(F.coalesce("s", F.lit(0.0))).alias("score")))
@@ -92,7 +94,7 @@ def text_concept_similarity(model: TfIdfModel, fields: DataFrame, pairs: DataFra
     docs = model.document_weights().select(
         F.col(model.id_col).alias("paper_id"), "term", F.col("weight").alias("w1"))
     concepts = concept_weights(model, fields).withColumnRenamed("weight", "w2")
-    sums = (pairs.join(docs, "paper_id").join(concepts, ["field_of_study_id", "term"])
+    sums = (join_spread(pairs.join(docs, "paper_id"), concepts, ["field_of_study_id", "term"])
             .groupBy("paper_id", "field_of_study_id").agg(F.sum(F.col("w1") * F.col("w2")).alias("s")))
     return (pairs.join(sums, ["paper_id", "field_of_study_id"], "left")
             .select("paper_id", "field_of_study_id",
@@ -103,14 +105,13 @@ def label_concepts(model: TfIdfModel, fields: DataFrame, k: int = 20,
                    min_score: float = 0.0) -> DataFrame:
     """(paper_id, field_of_study_id, score, rank): each document's best concepts.
 
-    Concepts sharing no term with a document are omitted.  The concept side is
-    a small reference table, so the join on term is planned as a broadcast
-    when it proves small; the per-document cut is a window limit.
+    Concepts sharing no term with a document are omitted.  The per-document cut
+    is a window limit.
     """
     docs = model.document_weights().select(
         F.col(model.id_col).alias("paper_id"), "term", F.col("weight").alias("w1"))
     concepts = concept_weights(model, fields).withColumnRenamed("weight", "w2")
-    scores = (docs.join(concepts, "term")
+    scores = (join_spread(docs, concepts, "term")
               .groupBy("paper_id", "field_of_study_id").agg(_rounded(F.sum(F.col("w1") * F.col("w2")))
                                                             .alias("score"))
               .where(F.col("score") >= F.lit(min_score)))
