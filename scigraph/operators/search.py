@@ -5,8 +5,10 @@ for every field of study whose name occurs in a text, and ``related`` the narrow
 each concept.  A question is linked to concepts like the texts are, and widened: a text on a narrower
 concept answers it nearly as well as one on the concept itself, a text on a broader one less so.
 
-Each posting stores the text's full contribution to a score (Okapi BM25), so a search only sums up.  The
-tables are sorted by word and concept, so a search reads the few row groups that hold its own.
+Postings hold how often a text has the word and how long it is, which is all that a score (Okapi BM25)
+needs besides the word's rarity.  A search reads all postings of its words anyway, so it counts rarity
+itself, and the index costs a single shuffle.  Files are sorted by word and concept, so that a search
+reads the few row groups that hold its own.
 """
 
 from __future__ import annotations
@@ -16,6 +18,7 @@ from pyspark.sql import functions as F
 
 from scigraph.functions.text import terms
 from scigraph.operators.fields import field_descendants
+from scigraph.operators.pairs import join_spread
 from scigraph.plans.storage import read_back, replace_table
 from scigraph.session import scalar
 
@@ -41,37 +44,27 @@ def _phrases_of(words: Column, longest: int) -> Column:
     return F.flatten(F.array(*[runs(n) for n in range(1, longest + 1)]))
 
 
-def _postings(counts: DataFrame, key: str, lengths: DataFrame, n: int, mean: float) -> DataFrame:
-    """(key, doc_id, score): BM25 contribution of every (key, doc_id, tf)."""
-    df = counts.groupBy(key).agg(F.count("*").alias("df"))
-    rarity = F.log(1 + (n - F.col("df") + 0.5) / (F.col("df") + 0.5))
-    damp = F.col("tf") + SATURATION * (1 - LENGTH_SHARE + LENGTH_SHARE * F.col("words") / mean)
-    return (counts.join(df, key).join(lengths, "doc_id")
-            .select(key, "doc_id", (rarity * F.col("tf") * (SATURATION + 1) / damp).alias("score")))
+def _store_postings(found: DataFrame, key: str, path: str) -> None:
+    """Write (key, doc_id, words, tf) from one row per occurrence."""
+    replace_table(found.groupBy(key, "doc_id", "words").agg(F.count("*").alias("tf")).sortWithinPartitions(key), path)
 
 
 def build_search_index(docs: DataFrame, fields: DataFrame, children: DataFrame, out: str) -> None:
     """Write the index of ``docs`` (doc_id, text) under ``out``, replacing an earlier one.
 
-    Null and empty texts are never found.  Of repeated ids the texts count as one.
+    Null and empty texts are never found.  A repeated id's texts each add to its score.
     """
     spark = docs.sparkSession
-    words = docs.select("doc_id", terms(F.coalesce("text", F.lit(""))).alias("words"))
-    replace_table(words.groupBy("doc_id").agg(F.sum(F.size("words")).alias("words")).where("words > 0"), f"{out}/lengths")
-    lengths = read_back(spark, f"{out}/lengths")
-    n, mean = lengths.agg(F.count("*"), F.avg("words")).first()
-    mean = mean or 1.0
-
-    counts = words.select("doc_id", F.explode("words").alias("term")).groupBy("doc_id", "term").agg(F.count("*").alias("tf"))
-    replace_table(_postings(counts, "term", lengths, n, mean).repartitionByRange("term", "doc_id").sortWithinPartitions("term"), f"{out}/terms")
+    words = docs.select("doc_id", terms(F.coalesce("text", F.lit(""))).alias("list")).withColumn("words", F.size("list"))
+    _store_postings(words.select("doc_id", "words", F.explode("list").alias("term")), "term", f"{out}/terms")
+    replace_table(words.where("words > 0").agg(F.count("*").alias("texts"), F.avg("words").alias("mean")), f"{out}/size")
 
     replace_table(concept_phrases(fields), f"{out}/phrases")
     phrases = read_back(spark, f"{out}/phrases")
     longest = scalar(phrases.agg(F.max("length")), 1)
-    found = (words.select("doc_id", F.explode(_phrases_of(F.col("words"), longest)).alias("phrase"))
-             .join(phrases, "phrase").groupBy("doc_id", "field_of_study_id").agg(F.count("*").alias("tf")))
-    replace_table(_postings(found, "field_of_study_id", lengths, n, mean).repartitionByRange("field_of_study_id", "doc_id")
-                  .sortWithinPartitions("field_of_study_id"), f"{out}/concepts")
+    found = (words.select("doc_id", "words", F.explode(_phrases_of(F.col("list"), longest)).alias("phrase"))
+             .join(phrases.select("phrase", "field_of_study_id"), "phrase"))
+    _store_postings(found, "field_of_study_id", f"{out}/concepts")
 
     steps = field_descendants(children)
     related = (fields.select(F.col("field_of_study_id").alias("concept"), F.col("field_of_study_id").alias("related"), F.lit(1.0).alias("share"))
@@ -82,6 +75,14 @@ def build_search_index(docs: DataFrame, fields: DataFrame, children: DataFrame,
     replace_table(related.groupBy("concept", "related").agg(F.max("share").alias("share")), f"{out}/related")
 
 
+def _scored(postings: DataFrame, key: str, texts: int, mean: float) -> DataFrame:
+    """Adds ``score``, the BM25 contribution of every posting; all postings of each key must be there."""
+    having = postings.groupBy(key).agg(F.count_distinct("doc_id").alias("having"))
+    rarity = F.log(1 + (texts - F.col("having") + 0.5) / (F.col("having") + 0.5))
+    damp = F.col("tf") + SATURATION * (1 - LENGTH_SHARE + LENGTH_SHARE * F.col("words") / mean)
+    return join_spread(postings, having, key).withColumn("score", rarity * F.col("tf") * (SATURATION + 1) / damp)
+
+
 def search(spark: SparkSession, index: str, question: str, k: int = 20) -> DataFrame:
     """(rank, doc_id, score, word_score, concept_score): the ``k`` texts that best answer ``question``.
 
@@ -94,9 +95,11 @@ def search(spark: SparkSession, index: str, question: str, k: int = 20) -> DataF
     linked = [r[0] for r in phrases.where(F.col("phrase").isin(asked["runs"])).select("field_of_study_id").distinct().collect()]
     wanted = (read_back(spark, f"{index}/related").where(F.col("concept").isin(linked))
               .groupBy(F.col("related").alias("field_of_study_id")).agg(F.max("share").alias("share")))
-    by_word = (read_back(spark, f"{index}/terms").where(F.col("term").isin(asked["words"]))
+    texts, mean = read_back(spark, f"{index}/size").first()
+    by_word = (_scored(read_back(spark, f"{index}/terms").where(F.col("term").isin(asked["words"])), "term", texts, mean or 1.0)
                .select("doc_id", F.col("score").alias("word_score"), F.lit(0.0).alias("concept_score")))
-    by_concept = (read_back(spark, f"{index}/concepts").join(wanted, "field_of_study_id")
+    on_concepts = read_back(spark, f"{index}/concepts").join(wanted, "field_of_study_id")
+    by_concept = (_scored(on_concepts, "field_of_study_id", texts, mean or 1.0)
                   .select("doc_id", F.lit(0.0).alias("word_score"), (CONCEPT_WEIGHT * F.col("share") * F.col("score")).alias("concept_score")))
     scores = (by_word.unionByName(by_concept).groupBy("doc_id")
               .agg(F.sum("word_score").alias("word_score"), F.sum("concept_score").alias("concept_score"))
