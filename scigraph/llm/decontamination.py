@@ -5,7 +5,9 @@ test item has too and aligns them with the item by the Smith-Waterman algorithm
 over words, so that edited and paraphrased copies are found too.
 
 A document holds an item if the alignment covers half of it, or a fixed number
-of words: a passage of a long item is as telling as a short item in full.
+of words: a passage of a long item is as telling as a short item in full.  Half
+of a short item is a turn of phrase that any text may have, so eight words must
+align at least, and items of up to eight words are only found in full.
 
 Every shared n-gram is a seed, however often it occurs: an edited copy may have
 no rare one left.  Only passages with too few of the item's words to reach the
@@ -30,10 +32,14 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from scigraph.llm.partitions import spare_name
+
 GRAM = 3
 LEAST_SCORE = 0.5
 # Unrelated texts hardly ever have so many words in common in the same order.
 LEAST_WORDS = 13
+# Fewer words in common are a turn of phrase.
+PHRASE = 8
 BLOCK_CHARS = 16_000_000
 
 _SIGNS = re.compile(r"[\W_]+")
@@ -66,7 +72,8 @@ class Items:
         self.words = [np.array([vocabulary.setdefault(w, len(vocabulary) + 1) for w in words_of(text)], dtype=np.int64)
                       for _, text in items]
         self.distinct = [np.unique(words) for words in self.words]
-        self.needed = [max(min(math.ceil(round(least * len(words), 6)), least_words), 1) for words in self.words]
+        self.needed = [max(min(max(math.ceil(round(least * len(words), 6)), PHRASE), least_words, len(words)), 1)
+                       for words in self.words]
         self.known = _Numbers(vocabulary)
         grams = [self.grams(words) for words in self.words]
         order = np.argsort(np.concatenate([*grams, np.empty(0, np.int64)]), kind="stable")
@@ -162,7 +169,8 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, gram: int = G
     """Pairs of a document and a test item that it holds: doc_id, item_id, score.
 
     ``score`` is the alignment score as a share of the item's words.  It is at
-    least ``least``, or stands for ``least_words`` words or more.  Documents with
+    least ``least``, or stands for ``least_words`` words or more, and never for
+    fewer than eight words unless the whole item is shorter.  Documents with
     the same id count as one.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
@@ -184,9 +192,10 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, gram: int = G
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Documents without any benchmark passage; rows with a null ``doc_id`` are judged by their own text."""
-    marked = docs.withColumn("_key", F.coalesce(F.col("doc_id"), F.xxhash64("text")))
-    found = find_benchmark_passages(marked.select(F.col("_key").alias("doc_id"), "text"), benchmark)
-    return marked.join(found.select(F.col("doc_id").alias("_key")).distinct(), "_key", "left_anti").select(*docs.columns)
+    key, name = F.coalesce(F.col("doc_id"), F.xxhash64("text")), spare_name(docs.columns, "key")
+    found = find_benchmark_passages(docs.select(key.alias("doc_id"), "text"), benchmark)
+    return (docs.withColumn(name, key).join(found.select(F.col("doc_id").alias(name)).distinct(), name, "left_anti")
+            .select(*[F.col(f"`{c}`") for c in docs.columns]))
 
 
 def contaminated_documents(spark, root: str) -> DataFrame:

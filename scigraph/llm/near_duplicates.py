@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scigraph.llm.partitions import sorted_groups
+from scigraph.llm.partitions import sorted_groups, spare_name
 from scigraph.llm.wordhash import mixed, sequence_hashes, word_hashes
 from scigraph.operators.components import connected_components
 from scigraph.session import cut_lineage
@@ -225,13 +225,12 @@ def drop_near_duplicates(docs: DataFrame, words: int = WORDS) -> DataFrame:
 
     Of rows equal in id and text one stays.  Null ids come first.
     """
-    key = F.xxhash64(F.lit(7), "doc_id", "text")
-    keyed = docs.withColumn("_row", key)
-    groups = cut_lineage(near_duplicate_groups(keyed.select(F.col("_row").alias("row"), "text"), words)
-                         .select(F.col("row").alias("_row"), "component", "n_shingles"))
-    ids = docs.select(key.alias("_row"), F.col("doc_id").alias("_id")).join(groups, "_row")
-    kept = ids.groupBy("component").agg(F.min(F.struct("_id", "_row"))["_row"].alias("_row"))
-    return keyed.join(kept, "_row", "left_semi").dropDuplicates(["_row"]).select(*docs.columns)
+    key, name = F.xxhash64(F.lit(7), "doc_id", "text"), spare_name(docs.columns, "row")
+    groups = cut_lineage(near_duplicate_groups(docs.select(key.alias("row"), "text"), words).select("row", "component"))
+    ids = docs.select(key.alias("row"), "doc_id").join(groups, "row")
+    kept = ids.groupBy("component").agg(F.min(F.struct("doc_id", "row"))["row"].alias(name))
+    return (docs.withColumn(name, key).join(kept, name, "left_semi").dropDuplicates([name])
+            .select(*[F.col(f"`{c}`") for c in docs.columns]))
 
 
 def document_groups(spark, root: str, words: int = 4) -> DataFrame:

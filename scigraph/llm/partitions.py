@@ -1,4 +1,4 @@
-"""Reading the groups of a sorted partition inside a task."""
+"""Helpers for tables of any shape: spare column names, and the groups of a sorted partition."""
 
 from __future__ import annotations
 
@@ -8,6 +8,14 @@ import numpy as np
 import pyarrow as pa
 
 
+def spare_name(columns: list[str], name: str) -> str:
+    """``name``, lengthened until no column has it in upper or lower case."""
+    taken = {c.lower() for c in columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def sorted_groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[dict[str, np.ndarray]]:
     """Yield one dict of column arrays per run of equal ``keys``.
 

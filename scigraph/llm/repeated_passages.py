@@ -27,6 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from scigraph.llm.partitions import spare_name
 from scigraph.llm.passage_index import repeated_stretches
 from scigraph.llm.wordhash import sequence_hashes, word_hashes
 from scigraph.session import cut_lineage
@@ -152,8 +153,9 @@ def remove_repeated_passages(docs: DataFrame, text_col: str = "text") -> DataFra
     """
     docs = docs.drop("n_words", "n_removed")
     columns = docs.columns
-    keyed = docs.withColumn("_row", F.xxhash64(F.lit(5), *[c for c in ("doc_id",) if c in columns], text_col))
-    ranges = repeated_ranges(keyed.select(F.col("_row").alias("row"), F.col(text_col).alias("text")))
+    key = F.xxhash64(F.lit(5), *[c for c in ("doc_id",) if c in columns], text_col)
+    row, spans, kept = [spare_name(columns, name) for name in ("row", "ranges", "kept")]
+    ranges = repeated_ranges(docs.select(key.alias("row"), F.col(text_col).alias("text")))
     schema = "struct<text:string,n_words:bigint,n_removed:bigint>"
 
     @F.pandas_udf(schema)
@@ -169,9 +171,10 @@ def remove_repeated_passages(docs: DataFrame, text_col: str = "text") -> DataFra
             out.append((b" ".join(kept).decode(), len(words), len(words) - len(kept)))
         return pd.DataFrame(out, columns=["text", "n_words", "n_removed"])
 
-    joined = keyed.join(ranges.withColumnRenamed("row", "_row"), "_row", "left").withColumn("_kept", keep(text_col, "ranges"))
-    return joined.select(*[F.col("_kept.text").alias(c) if c == text_col else F.col(f"`{c}`") for c in columns],
-                         "_kept.n_words", "_kept.n_removed")
+    joined = (docs.withColumn(row, key).join(ranges.toDF(row, spans), row, "left")
+              .withColumn(kept, keep(text_col, spans)))
+    return joined.select(*[F.col(f"{kept}.text").alias(c) if c == text_col else F.col(f"`{c}`") for c in columns],
+                         f"{kept}.n_words", f"{kept}.n_removed")
 
 
 def documents_without_repeats(spark, root: str) -> DataFrame:

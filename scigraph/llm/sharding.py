@@ -19,6 +19,7 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from scigraph.llm.partitions import spare_name
 from scigraph.session import cut_lineage
 
 ROWS_PER_TASK = 1_000_000
@@ -62,35 +63,37 @@ def shuffle_into_shards(df: DataFrame, shards: int, seed: int = 0,
     spark = df.sparkSession
     df = df.drop("shard", "slot")
     cols = [F.col(f"`{c}`") for c in df.columns]
+    names = {c: spare_name(df.columns, c) for c in ("first", "second", "part", "cuts", "rank", "slice", "offset")}
+    first, second, part, cut, rank, piece, offset = names.values()
     # Expected sizes follow from the row count, so every task holds about rows_per_task rows.
     parts = max(df.count() // rows_per_task + 1, shards)
-    keyed = df.withColumns({"_first": F.xxhash64(F.lit(seed), *cols), "_second": F.xxhash64(F.lit(~seed), *cols)})
-    keyed = keyed.withColumn("_part", F.pmod("_first", F.lit(parts)))
-    sizes = dict(keyed.groupBy("_part").count().collect())
+    keyed = df.withColumns({first: F.xxhash64(F.lit(seed), *cols), second: F.xxhash64(F.lit(~seed), *cols)})
+    keyed = keyed.withColumn(part, F.pmod(first, F.lit(parts)))
+    sizes = dict(keyed.groupBy(part).count().collect())
     matrix = communication_matrix([sizes.get(p, 0) for p in range(parts)], shards, seed)
     cuts = spark.createDataFrame([(p, np.cumsum(row).tolist()) for p, row in enumerate(matrix)],
-                                 "_part long, _cuts array<long>")
-
-    order = Window.partitionBy("_part").orderBy(F.xxhash64("_first"), "_first", "_second")
-    dealt = (keyed.withColumn("_rank", F.row_number().over(order))
-             .join(cuts, "_part")
-             .withColumn("shard", F.size(F.filter("_cuts", lambda c: c < F.col("_rank"))))
-             .withColumn("_slice", F.pmod("_second", F.lit(parts)))
-             .drop("_part", "_cuts", "_rank", "_first"))
+                                 f"{part} long, {cut} array<long>")
+
+    order = Window.partitionBy(part).orderBy(F.xxhash64(first), first, second)
+    dealt = (keyed.withColumn(rank, F.row_number().over(order))
+             .join(cuts, part)
+             .withColumn("shard", F.size(F.filter(cut, lambda c: c < F.col(rank))))
+             .withColumn(piece, F.pmod(second, F.lit(parts)))
+             .drop(part, cut, rank, first))
     dealt = cut_lineage(dealt)
 
-    counts = sorted(map(tuple, dealt.groupBy("shard", "_slice").count().collect()))
+    counts = sorted(map(tuple, dealt.groupBy("shard", piece).count().collect()))
     offsets, at, last = [], 0, None
-    for shard, piece, n in counts:
+    for shard, number, n in counts:
         at = 0 if shard != last else at
-        offsets.append((shard, piece, at))
+        offsets.append((shard, number, at))
         at, last = at + n, shard
-    offsets = spark.createDataFrame(offsets, "shard int, _slice long, _offset long")
-    order = Window.partitionBy("shard", "_slice").orderBy(F.xxhash64("_second"), "_second")
-    return (dealt.withColumn("_rank", F.row_number().over(order))
-            .join(offsets, ["shard", "_slice"])
-            .withColumn("slot", F.col("_offset") + F.col("_rank") - 1)
-            .select(*df.columns, "shard", "slot"))
+    offsets = spark.createDataFrame(offsets, f"shard int, {piece} long, {offset} long")
+    order = Window.partitionBy("shard", piece).orderBy(F.xxhash64(second), second)
+    return (dealt.withColumn(rank, F.row_number().over(order))
+            .join(offsets, ["shard", piece])
+            .withColumn("slot", F.col(offset) + F.col(rank) - 1)
+            .select(*cols, "shard", "slot"))
 
 
 def write_shards(df: DataFrame, path: str) -> None:
