@@ -3,6 +3,9 @@
 Each stage takes (spark, docs, root) and returns the documents it keeps; all
 but the last return the columns of ``documents``.  ``root`` is the folder with
 the tables that stages learn from.
+
+Documents with null or empty texts pass every stage.  Rows equal in id and text
+count as one, and rows with a null id are judged by their own text.
 """
 
 from __future__ import annotations
@@ -42,8 +45,10 @@ def personal_data(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def encoding(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Add the SentencePiece token ids of every text."""
-    return encode_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    """Add the SentencePiece token ids of every text; null and empty texts have none."""
+    # Executors still hold the memory of the stages before this one.
+    return encode_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"),
+                            remembered=250_000, rows_at_once=64)
 
 
 STAGES = [

@@ -179,12 +179,17 @@ class _WordEncoder:
                  not self.differing or self.differing.isdisjoint(words)) for words in cut]
 
 
-def encode_documents(docs: DataFrame, model_file: str, text_col: str = "text", verify: bool = False) -> DataFrame:
+def encode_documents(docs: DataFrame, model_file: str, text_col: str = "text", verify: bool = False,
+                     remembered: int = 800_000, rows_at_once: int = 256) -> DataFrame:
     """Add ``token_ids`` and ``round_trip``, whether the ids decode to the text again.
 
     With ``verify`` every word is also encoded by the SentencePiece library, and
     ``parity`` says whether both gave the same ids.  Columns of these names are
     replaced.  The model file is read here, once, and sent with the tasks.
+
+    Each task remembers up to about ``remembered`` words and encodes the new words
+    of ``rows_at_once`` texts together.  Less of both takes less memory and more
+    time; the ids are the same.
     """
     with open(model_file, "rb") as f:
         data = f.read()
@@ -195,10 +200,10 @@ def encode_documents(docs: DataFrame, model_file: str, text_col: str = "text", v
 
     def encode(batches):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "true")
-        encoder = _WordEncoder(data, verify)
+        encoder = _WordEncoder(data, verify, remembered)
         for whole in batches:
-            for at in range(0, whole.num_rows, 256):
-                batch = whole.slice(at, 256)
+            for at in range(0, whole.num_rows, rows_at_once):
+                batch = whole.slice(at, rows_at_once)
                 found = encoder.encode([t or "" for t in batch.column(text_col).to_pylist()])
                 offsets = np.cumsum([0, *(len(f[0]) // 4 for f in found)], dtype=np.int32)
                 ids = pa.array(np.frombuffer(b"".join([f[0] for f in found]), dtype=np.int32))
