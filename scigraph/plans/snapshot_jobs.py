@@ -16,18 +16,34 @@ from pyspark.sql import functions as F
 from scigraph.operators import (citations, classify, collaboration, counts, disambiguation, embedding, entities,
                                 fields, growth, links, ner, quality, recommend, similarity, tagging, text, topics)
 from scigraph.plans import releases
-from scigraph.plans.storage import read_back, replace_table
+from scigraph.plans.storage import newest_complete, read_back, replace_table
 from scigraph.session import scalar, shared_dir
 from scigraph.sources import abstracts, csv_io, vectors
 from scigraph.sources.tables import ENTITY_TABLES, RELATION_TABLES, Snapshot
 
 
-def _out(spark: SparkSession, root: str, out: str | None, name: str) -> str:
-    """``out``, or a folder for this application, snapshot and table, so that no other run replaces it."""
-    if out:
-        return out
+def _outputs(spark: SparkSession, root: str) -> str:
+    """The folder for the tables that jobs store of this snapshot, with one subfolder per application."""
     snapshot = f"{root.rstrip('/').rpartition('/')[2]}-{crc32(root.rstrip('/').encode()):08x}"
-    return shared_dir(spark, f"{spark.sparkContext.applicationId}/{snapshot}/{name}")
+    return shared_dir(spark, f"outputs/{snapshot}")
+
+
+def _out(spark: SparkSession, root: str, out: str | None, name: str) -> str:
+    """``out``, or a folder of this application's own, so that no other run replaces what it reads."""
+    return out or f"{_outputs(spark, root)}/{spark.sparkContext.applicationId}/{name}"
+
+
+def latest_output(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """The stored table ``name`` of the last run that finished it, whichever application that was.
+
+    ``name`` is the job's, followed by the table's if the job stores several:
+    ``author_entities``, ``snapshot/papers``.  Tables of runs that broke off are
+    passed over, so a rerun takes the place of an earlier table once it is whole.
+    """
+    path = newest_complete(spark, _outputs(spark, root), name)
+    if path is None:
+        raise ValueError(f"no run has stored {name} for this snapshot")
+    return read_back(spark, path)
 
 
 # -- loading -----------------------------------------------------------------

@@ -12,6 +12,18 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def newest_complete(spark: SparkSession, folder: str, name: str) -> str | None:
+    """The table ``name`` below a subfolder of ``folder`` that was finished last; None if none was."""
+    if not path_exists(spark, folder):
+        return None
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    fs = path(folder).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    tables = [f"{run.getPath()}/{name}" for run in fs.listStatus(path(folder))]
+    done = [(fs.getFileStatus(path(f"{t}/_SUCCESS")).getModificationTime(), t) for t in tables
+            if path_exists(spark, f"{t}/_SUCCESS")]
+    return max(done)[1] if done else None
+
+
 def replace_table(df: DataFrame, path: str, fmt: str = "parquet", single_file: bool = False,
                   **options) -> None:
     """Write ``df`` to ``path``, replacing whatever an earlier run left there.
