@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scigraph.operators import (citations, classify, collaboration, counts, disambiguation, embedding, entities,
-                                fields, growth, links, ner, quality, recommend, similarity, tagging, text, topics)
+                                exports, fields, growth, impact, links, ner, quality, recommend, similarity, tagging, text, topics)
 from scigraph.plans import releases
 from scigraph.plans.storage import newest_complete, read_back, replace_table
 from scigraph.session import scalar, shared_dir
@@ -203,6 +203,27 @@ def citation_counts(spark: SparkSession, root: str) -> DataFrame:
     return citations.citation_counts(t.paper_references, t.papers)
 
 
+def journal_impact(spark: SparkSession, root: str) -> DataFrame:
+    t = Snapshot(spark, root)
+    return impact.journal_impact(t.journals, t.papers, t.paper_references)
+
+
+def institution_impact(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Writes every paper's score and returns the mean score of each institution's papers."""
+    t = Snapshot(spark, root)
+    path = _out(spark, root, out, "paper_scores")
+    replace_table(impact.paper_scores(t.papers, t.paper_references, t.paper_fields_of_study, t.fields_of_study), path)
+    return impact.institution_impact(t.affiliations, t.paper_author_affiliations, read_back(spark, path))
+
+
+def citation_context_counts(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Writes every sentence that cites a paper and returns the counts per paper."""
+    t = Snapshot(spark, root)
+    path = _out(spark, root, out, "citing_sentences")
+    replace_table(impact.citing_sentences(t.paper_references, t.paper_citation_contexts), path)
+    return impact.citation_context_counts(t.papers, t.paper_references, read_back(spark, path))
+
+
 def cocitation_counts(spark: SparkSession, root: str) -> DataFrame:
     return citations.cocitation_counts(Snapshot(spark, root).paper_references)
 
@@ -626,3 +647,23 @@ def write_csv(spark: SparkSession, root: str, out: str | None = None,
     path = _out(spark, root, out, "papers_per_year_csv")
     csv_io.write_csv(fields.papers_per_year(Snapshot(spark, root).papers), path, single_file=single_file)
     return csv_io.scan_csv(spark, path)
+
+
+def knowledge_graph_triples(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Writes all links of the graph as (subject_id, relation, object_id) and returns them."""
+    t = Snapshot(spark, root)
+    path = _out(spark, root, out, "knowledge_graph_triples")
+    replace_table(exports.knowledge_graph_triples(t.papers, t.paper_author_affiliations, t.paper_references,
+                                                  t.paper_fields_of_study, t.field_of_study_children), path)
+    return read_back(spark, path)
+
+
+def paper_records(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Writes one JSON document per paper, with all that is linked to it, and returns the documents."""
+    t = Snapshot(spark, root)
+    records = exports.paper_records(
+        t.papers, abstracts.abstract_text(t.paper_abstracts), exports.paper_authors(t.paper_author_affiliations, t.affiliations),
+        exports.paper_field_names(t.paper_fields_of_study, t.fields_of_study), t.paper_references, t.journals, t.conference_series)
+    path = _out(spark, root, out, "paper_records")
+    replace_table(records, path, "json", ignoreNullFields="false")
+    return read_back(spark, path, records.schema, "json")

@@ -29,6 +29,8 @@ def _norm(v, digits: int):
         if math.isnan(v):
             return "NaN"
         return round(v, digits)
+    if isinstance(v, dict):
+        v = list(v.values())
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x, digits) for x in v)
     if hasattr(v, "item"):
