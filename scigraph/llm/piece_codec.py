@@ -29,6 +29,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, IntegerType, StructField, StructType
 
 SPACE = "▁"
+# Stands for "<" inside unigram models; not a character that texts may exchange.
+LESS_THAN = "\uFDD0"
 UNIGRAM, PAIR_MERGING = 1, 2
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = 1, 2, 3, 4, 5, 6
 
@@ -102,14 +104,35 @@ def implied_merges(pieces: list[tuple[str, float, int]]) -> list[tuple[str, str]
     return [(left, right) for *_, left, right in sorted(found)]
 
 
+def unigram_vocabulary(pieces: list[tuple[str, float, int]]) -> list[tuple[str, float]]:
+    """Pieces and scores in which no text can spell a control, byte or unused piece.
+
+    These pieces hold a "<", which normal pieces and texts have as another sign.
+    """
+    out = []
+    for text, score, kind in pieces:
+        if kind == NORMAL:
+            out.append((text.replace("<", LESS_THAN), score))
+        elif kind in (BYTE, USER_DEFINED):
+            out.append((text, 0.0))
+        else:
+            out.append(("<" + text, 0.0))
+    return out
+
+
 def build_tokenizer(data: bytes):
-    """A tokenizer of the tokenizers library that encodes like the SentencePiece model in ``data``."""
+    """A tokenizer of the tokenizers library that encodes like the SentencePiece model in ``data``.
+
+    Of two ways to cut a text whose scores differ by a rounding error only, a
+    unigram model may take the other one than the SentencePiece library, which
+    adds scores in single precision.
+    """
     from tokenizers import AddedToken, Regex, Tokenizer, decoders, models, normalizers
 
     model = parse_model(data)
     unknown = next(i for i, (_, _, kind) in enumerate(model.pieces) if kind == UNKNOWN)
     if model.kind == UNIGRAM:
-        core = models.Unigram([(text, score) for text, score, _ in model.pieces], unknown, model.byte_fallback)
+        core = models.Unigram(unigram_vocabulary(model.pieces), unknown, model.byte_fallback)
     else:
         core = models.BPE({text: i for i, (text, _, _) in enumerate(model.pieces)}, implied_merges(model.pieces),
                           unk_token=model.pieces[unknown][0], fuse_unk=True, byte_fallback=model.byte_fallback)
@@ -119,13 +142,15 @@ def build_tokenizer(data: bytes):
         steps += [normalizers.Replace(Regex("^ +| +$"), ""), normalizers.Replace(Regex(" {2,}"), " ")]
     if model.add_dummy_prefix:
         steps.append(normalizers.Prepend(" "))
+    if model.kind == UNIGRAM:
+        steps.append(normalizers.Replace("<", LESS_THAN))
     tokenizer.normalizer = normalizers.Sequence([*steps, normalizers.Replace(" ", SPACE)])
     plain = [AddedToken(text, normalized=False) for text, _, kind in model.pieces if kind == USER_DEFINED]
     if plain:
         tokenizer.add_tokens(plain)
     strip = [decoders.Strip(" ", 1, 0)] if model.add_dummy_prefix else []
     tokenizer.decoder = decoders.Sequence(
-        [decoders.Replace(SPACE, " "), *([decoders.ByteFallback()] if model.byte_fallback else []), decoders.Fuse(), *strip])
+        [decoders.Replace(SPACE, " "), *([decoders.Replace(LESS_THAN, "<")] if model.kind == UNIGRAM else []), *([decoders.ByteFallback()] if model.byte_fallback else []), decoders.Fuse(), *strip])
     return tokenizer
 
 
