@@ -9,8 +9,9 @@ A batch is committed when its totals are: a batch id that has committed is
 skipped, and one that broke off is written anew, so replays change nothing.
 
 Rows with a null ``doc_id`` count as inserts that can't be revised.  A document
-that occurs several times in a batch counts once, with its greatest text; a
-delete wins over an upsert.  Null texts have no tokens.  Null sources and
+that occurs several times in a batch counts once, with its latest change by
+``version``.  Among changes of one version, or without versions, a delete wins
+over an upsert and then the text with most tokens; a null version is the oldest.  Null texts have no tokens.  Null sources and
 languages form groups of their own.
 """
 
@@ -70,19 +71,23 @@ def apply_changes(spark: SparkSession, store: str, batch_id: str, changes: DataF
                   tokenizer: str) -> bool:
     """Commit one batch; False if it was committed before.
 
-    ``changes`` has doc_id, text, source, lang and, optionally, ``deleted``.
+    ``changes`` has doc_id, text, source, lang and, optionally, ``deleted`` and
+    ``version``, which orders the changes of one document within the batch.
     Other documents of the store stay as they are.
     """
     if batch_id in _committed(spark, store):
         return False
     if "deleted" not in changes.columns:
         changes = changes.withColumn("deleted", F.lit(False))
+    if "version" not in changes.columns:
+        changes = changes.withColumn("version", F.lit(0))
     counted = with_token_counts(changes, rank_file).select(
-        "doc_id", "source", "lang", F.lit(tokenizer).alias("tokenizer"), F.coalesce("deleted", F.lit(False)).alias("deleted"),
+        "doc_id", "version", "source", "lang", F.lit(tokenizer).alias("tokenizer"), F.coalesce("deleted", F.lit(False)).alias("deleted"),
         F.xxhash64("text").alias("text_hash"), F.lit(1).cast("long").alias("docs"), "tokens")
     keyed = counted.where("doc_id IS NOT NULL")
+    # Nulls come before all values.
     latest = (keyed.groupBy("doc_id")
-              .agg(F.max(F.struct("deleted", "tokens", "text_hash", "source", "lang", "tokenizer", "docs")).alias("row"))
+              .agg(F.max(F.struct("version", "deleted", "tokens", "text_hash", "source", "lang", "tokenizer", "docs")).alias("row"))
               .select("doc_id", "row.*"))
     added = latest.unionByName(counted.where("doc_id IS NULL")).where("NOT deleted").select(
         "doc_id", *GROUP, "docs", "tokens")

@@ -29,6 +29,7 @@ from scigraph.session import cut_lineage
 
 THRESHOLD = 0.3
 MAX_LABELLED = 12_000
+MAX_STEMS = 5000
 
 # Second-person words of English, German, French and Spanish.
 SECOND_PERSON = frozenset(
@@ -68,11 +69,13 @@ def _count_stems(batches):
     yield rows()
 
 
-def learn_lexicon(labelled: DataFrame, folds: tuple[int, ...]) -> dict[str, float]:
+def learn_lexicon(labelled: DataFrame, folds: tuple[int, ...], most: int = MAX_STEMS) -> dict[str, float]:
     """Stems that occur in toxic texts far more often than chance allows, with the log of their odds.
 
     ``labelled`` has stem, fold, toxic and n.  A stem enters when it is at least
-    five times as frequent in toxic texts and that is unlikely by chance.
+    five times as frequent in toxic texts and that is unlikely by chance.  The
+    lexicon is part of the fitted model and keeps the ``most`` stems with the
+    strongest evidence.
     """
     total = dict(labelled.where(F.col("stem") == "").where(F.col("fold").isin(*folds)).groupBy("toxic").agg(F.sum("n")).collect())
     share = (total.get(1, 0) + 1) / (total.get(0, 0) + 1)
@@ -82,7 +85,7 @@ def learn_lexicon(labelled: DataFrame, folds: tuple[int, ...]) -> dict[str, floa
             .withColumn("expected", (F.col("c") + 1) * share)
             .withColumn("evidence", F.col("t") * F.log(F.col("t") / F.col("expected")) - F.col("t") + F.col("expected"))
             .where("t >= 5 * expected AND evidence > 9")
-            .orderBy(F.desc("evidence"), "stem").limit(5000))
+            .orderBy(F.desc("evidence"), "stem").limit(most))
     learned = {r["stem"]: math.log(r["t"] / r["expected"]) for r in rows.collect()}
     return {**{w + "$": 3.0 for w in INSULTS}, **learned}
 
