@@ -17,36 +17,29 @@ from pyspark.sql import functions as F
 
 from scigraph.llm.decontamination import drop_contaminated
 from scigraph.llm.near_duplicates import drop_near_duplicates
+from scigraph.llm.partitions import use_small_batches
 from scigraph.llm.personal_data import mask_personal_data
 from scigraph.llm.piece_codec import encode_documents
 from scigraph.llm.toxicity import THRESHOLD, train_toxicity_model
 from scigraph.session import shared_dir
 
 
-def _use_small_batches(spark: SparkSession) -> None:
-    """Pass rows to Python in batches of at most 4 MB, so that executors hold little besides their heap.
-
-    This session setting stays; results don't depend on it.
-    """
-    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(4 << 20))
-
-
 def toxicity(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents that a model trained on the labelled ones takes for toxic."""
-    _use_small_batches(spark)
+    use_small_batches(spark)
     model = train_toxicity_model(docs, spark.read.parquet(f"{root}/labels.parquet"))
     return model.score(docs).where(F.col("toxicity") < THRESHOLD).drop("toxicity")
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep one document of every group of near copies."""
-    _use_small_batches(spark)
+    use_small_batches(spark)
     return drop_near_duplicates(docs)
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents that hold passages of the benchmark."""
-    _use_small_batches(spark)
+    use_small_batches(spark)
     return drop_contaminated(docs, spark.read.parquet(f"{root}/benchmark.parquet"))
 
 
@@ -57,7 +50,7 @@ def personal_data(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 def encoding(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Add the SentencePiece token ids of every text; null and empty texts have none."""
-    _use_small_batches(spark)
+    use_small_batches(spark)
     # Executors still hold the memory of the stages before this one.
     return encode_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"),
                             remembered=250_000, rows_at_once=64)

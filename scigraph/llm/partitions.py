@@ -1,4 +1,4 @@
-"""Helpers for tables of any shape: spare column names, and the groups of a sorted partition."""
+"""Helpers for tables of any shape: spare column names, small batches, and the groups of a sorted partition."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import SparkSession
 
 
 def spare_name(columns: list[str], name: str) -> str:
@@ -16,6 +17,14 @@ def spare_name(columns: list[str], name: str) -> str:
     return name
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Pass rows to Python in batches of at most 4 MB, so that executors hold little besides their heap.
+
+    This session setting stays; results don't depend on it.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(4 << 20))
+
+
 def sorted_groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[dict[str, np.ndarray]]:
     """Yield one dict of column arrays per run of equal ``keys``.
 

@@ -4,10 +4,10 @@ The model file is a protocol buffer.  It is parsed here and rebuilt as a
 tokenizer: the normaliser with its character map, the marker that stands for a
 space, the vocabulary with its scores (unigram models) or the merges that the
 scores imply (pair-merging models), and the bytes used for characters outside
-the vocabulary.  Batches are encoded by the library's own threads.
+the vocabulary.
 
 No token of such models reaches from one word into the next word's space, so
-words are encoded one by one and each task encodes a repeated word only once.
+words are encoded one by one and a worker process remembers the common ones.
 
 Null and empty texts have no tokens and decode to an empty text.
 """
@@ -20,6 +20,7 @@ import struct
 from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -28,6 +29,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, IntegerType, StructField, StructType
 
+from scigraph.llm.partitions import use_small_batches
+
 SPACE = "▁"
 # Stands for "<" inside unigram models; not a character that texts may exchange.
 LESS_THAN = "\uFDD0"
@@ -163,14 +166,16 @@ def words_stand_alone(model: PieceModel) -> bool:
 class _WordEncoder:
     """Encodes texts from words that it has seen, and new words in batches.
 
-    The memory of words is emptied when it holds ``most`` of them.  Words that
-    do not decode to themselves, and words for which the SentencePiece library
-    gives other ids, are remembered apart.
+    At most about ``most`` words are remembered.  Once half of them are new, the
+    words that did not occur again since the last time are forgotten, so common
+    words stay and the many that occur once take little memory.  Words that do
+    not decode to themselves, and words for which the SentencePiece library gives
+    other ids, are remembered apart.
     """
 
-    def __init__(self, data: bytes, verify: bool, most: int = 800_000):
+    def __init__(self, data: bytes, verify: bool, most: int = 400_000):
         self.tokenizer, self.most = build_tokenizer(data), most
-        self.known, self.changed, self.differing = {}, set(), set()
+        self.known, self.older, self.changed, self.differing = {}, {}, set(), set()
         self.cut = re.compile(" +[^ ]*").findall if words_stand_alone(parse_model(data)) else lambda text: [text]
         self.peer = None
         if verify:
@@ -196,23 +201,34 @@ class _WordEncoder:
     def encode(self, texts: list[str]) -> list[tuple[bytes, bool, bool]]:
         """The ids as 32-bit integers, whether they decode to the text, and whether the library agrees."""
         cut = [self.cut(" " + t) if t else [] for t in texts]
-        if len(self.known) > self.most:
-            self.known, self.changed, self.differing = {}, set(), set()
-        self._learn(list({w for words in cut for w in words if w not in self.known}))
+        if len(self.known) > self.most // 2:
+            self.known, self.older = {}, self.known
+            self.changed &= self.older.keys()
+            self.differing &= self.older.keys()
+        new = {w for words in cut for w in words if w not in self.known}
+        again = new & self.older.keys()
+        self.known.update((w, self.older[w]) for w in again)
+        self._learn(list(new - again))
         find = self.known.__getitem__
         return [(b"".join(map(find, words)), not self.changed or self.changed.isdisjoint(words),
                  not self.differing or self.differing.isdisjoint(words)) for words in cut]
 
 
+@lru_cache(maxsize=1)
+def _process_encoder(data: bytes, verify: bool, most: int) -> _WordEncoder:
+    """The encoder of this worker process, which its tasks share one after the other."""
+    return _WordEncoder(data, verify, most)
+
+
 def encode_documents(docs: DataFrame, model_file: str, text_col: str = "text", verify: bool = False,
-                     remembered: int = 800_000, rows_at_once: int = 256) -> DataFrame:
+                     remembered: int = 400_000, rows_at_once: int = 256) -> DataFrame:
     """Add ``token_ids`` and ``round_trip``, whether the ids decode to the text again.
 
     With ``verify`` every word is also encoded by the SentencePiece library, and
     ``parity`` says whether both gave the same ids.  Columns of these names are
     replaced.  The model file is read here, once, and sent with the tasks.
 
-    Each task remembers up to about ``remembered`` words and encodes the new words
+    Each worker process remembers up to about ``remembered`` words and encodes the new words
     of ``rows_at_once`` texts together.  Less of both takes less memory and more
     time; the ids are the same.
     """
@@ -224,8 +240,9 @@ def encode_documents(docs: DataFrame, model_file: str, text_col: str = "text", v
     schema = StructType([*docs.schema.fields, *map(StructField, added, kinds)])
 
     def encode(batches):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "true")
-        encoder = _WordEncoder(data, verify, remembered)
+        # Tasks already use every core; threads of the library would only add memory.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        encoder = _process_encoder(data, verify, remembered)
         for whole in batches:
             for at in range(0, whole.num_rows, rows_at_once):
                 batch = whole.slice(at, rows_at_once)
@@ -257,6 +274,7 @@ def decode_documents(docs: DataFrame, model_file: str, ids_col: str = "token_ids
 def encoded_documents(spark: SparkSession, root: str, model_file: str | None = None) -> DataFrame:
     """Per document: token count, a digest of the ids, whether decoding gives the text back, and parity."""
     model_file = model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    use_small_batches(spark)
     docs = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text")
     return encode_documents(docs, model_file, verify=True).select(
         "doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
