@@ -53,7 +53,7 @@ def encoding(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     use_small_batches(spark)
     # Executors still hold the memory of the stages before this one.
     return encode_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"),
-                            remembered=250_000, rows_at_once=64)
+                            remembered=150_000, rows_at_once=64)
 
 
 STAGES = [
