@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.ml.recommendation import ALS
 
-from scigraph.operators import embedding
+from scigraph.operators import embedding, tagging
 
 
 def test_node_vectors_free_the_shuffle_files_of_every_round(spark, monkeypatch):
@@ -22,3 +24,15 @@ def test_node_vectors_free_the_shuffle_files_of_every_round(spark, monkeypatch):
     vectors = embedding.train_node_vectors(links, rank=2, max_iter=2).collect()
     assert seen == [1]
     assert {(r.entity_type, r.entity_id) for r in vectors} == {("author", 1), ("author", 2), ("author", 3), ("paper", 1), ("paper", 2)}
+
+
+def test_matches_in_texts_are_never_broadcast(spark):
+    """Every task's matches would otherwise pass through the driver."""
+    texts = spark.createDataFrame([(1, "deep learning at north college"), (2, "on learning")], "id long, text string")
+    phrases = spark.createDataFrame([(["deep", "learning"], "FIELD"), (["learning"], "FIELD"), (["north", "college"], "ORG")],
+                                    "words array<string>, type string")
+    tagged = tagging.tag_tokens(texts, "id", "text", phrases)
+    tags = {(r.id, r.position): r.tag for r in tagged.collect()}
+    assert tags == {(1, 0): "B-FIELD", (1, 1): "I-FIELD", (1, 2): "O", (1, 3): "B-ORG", (1, 4): "I-ORG", (2, 0): "O", (2, 1): "B-FIELD"}
+    plan = tagged._jdf.queryExecution().executedPlan().toString()
+    assert not re.search(r"Broadcast\w*Join .*Left(Anti|Outer)", plan)
