@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scigraph.operators.citations import top_fields_of_papers
@@ -36,16 +36,16 @@ def train_field_classifier(docs: DataFrame, pfos: DataFrame, fields: DataFrame,
     """
     from pyspark.ml.classification import LogisticRegression
 
-    tops = top_fields_of_papers(pfos, fields)
-    labelled = docs.join(tops.select("paper_id").distinct(), "paper_id", "left_semi")
+    tops = (top_fields_of_papers(pfos, fields).groupBy("paper_id")
+            .agg(F.collect_set("field_of_study_id").alias("tops")))
+    labelled = docs.join(tops, "paper_id")
     featurizer = _features(labelled, num_features)
-    train = featurizer.transform(labelled).select("paper_id", "features").cache()
+    # A paper's fields stay beside its features, so that no fit has to join and sort them again.
+    train = featurizer.transform(labelled).select("features", "tops").cache()
     field_ids = [r[0] for r in fields.where(F.col("level") == 0).select("field_of_study_id").collect()]
 
     def fit(fid):
-        positives = tops.where(F.col("field_of_study_id") == fid).select("paper_id", F.lit(1.0).alias("label"))
-        data = (train.join(positives, "paper_id", "left")
-                .select("features", F.coalesce("label", F.lit(0.0)).alias("label")))
+        data = train.select("features", F.array_contains("tops", fid).cast("double").alias("label"))
         return fid, LogisticRegression(regParam=reg_param, maxIter=max_iter).fit(data)
 
     # The per-field fits are independent Spark jobs; submitting them from a few
@@ -57,25 +57,24 @@ def train_field_classifier(docs: DataFrame, pfos: DataFrame, fields: DataFrame,
 
 
 def predict_fields(featurizer, models: dict, docs: DataFrame, threshold: float = 0.5) -> DataFrame:
-    """(paper_id, field_of_study_id, probability): fields scoring at least ``threshold``, and always the best one."""
+    """(paper_id, field_of_study_id, probability): fields scoring at least ``threshold``, and always the best one.
+
+    All models score a paper in the same row, so nothing is shuffled or sorted beyond one paper's fields.
+    """
     from pyspark.ml.functions import vector_to_array
 
-    feats = featurizer.transform(docs).select("paper_id", "features")
-    parts = []
-    for fid, model in models.items():
-        scored = model.transform(feats).select(
-            "paper_id", F.lit(fid).cast("bigint").alias("field_of_study_id"),
-            vector_to_array("probability")[1].alias("probability"))
-        parts.append(scored)
-    if not parts:
+    if not models:
         return docs.select("paper_id", F.lit(None).cast("bigint").alias("field_of_study_id"),
                            F.lit(None).cast("double").alias("probability")).limit(0)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    best_first = Window.partitionBy("paper_id").orderBy(F.desc("probability"), "field_of_study_id")
-    return (out.withColumn("_place", F.row_number().over(best_first))
-            .where((F.col("probability") >= threshold) | (F.col("_place") == 1)).drop("_place"))
+    scored = featurizer.transform(docs).select("paper_id", "features")
+    fields = []
+    for i, (fid, model) in enumerate(models.items()):
+        scored = (model.copy().setProbabilityCol(f"_p{i}").setRawPredictionCol("").setPredictionCol("")
+                  .transform(scored))
+        fields.append(F.struct((-vector_to_array(f"_p{i}")[1]).alias("order"), F.lit(fid).cast("bigint").alias("id")))
+    return (scored.select("paper_id", F.posexplode(F.array_sort(F.array(*fields))).alias("_place", "f"))
+            .select("paper_id", F.col("f.id").alias("field_of_study_id"), (-F.col("f.order")).alias("probability"), "_place")
+            .where((F.col("probability") >= threshold) | (F.col("_place") == 0)).drop("_place"))
 
 
 def label_unlinked_papers(docs: DataFrame, pfos: DataFrame, fields: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ import re
 
 from pyspark.ml.recommendation import ALS
 
-from scigraph.operators import embedding, tagging
+from scigraph.operators import classify, embedding, tagging
 
 
 def test_node_vectors_free_the_shuffle_files_of_every_round(spark, monkeypatch):
@@ -36,3 +36,13 @@ def test_matches_in_texts_are_never_broadcast(spark):
     assert tags == {(1, 0): "B-FIELD", (1, 1): "I-FIELD", (1, 2): "O", (1, 3): "B-ORG", (1, 4): "I-ORG", (2, 0): "O", (2, 1): "B-FIELD"}
     plan = tagged._jdf.queryExecution().executedPlan().toString()
     assert not re.search(r"Broadcast\w*Join .*Left(Anti|Outer)", plan)
+
+
+def test_fields_are_predicted_without_sorting_all_scores(spark):
+    docs = spark.createDataFrame([(i, "graph theory" if i % 2 else "cell biology") for i in range(8)], "paper_id long, abstract string")
+    links = spark.createDataFrame([(i, 1 + i % 2) for i in range(8)], "paper_id long, field_of_study_id long")
+    fields = spark.createDataFrame([(1, 0), (2, 0)], "field_of_study_id long, level int")
+    found = classify.predict_fields(*classify.train_field_classifier(docs, links, fields, num_features=64, max_iter=5), docs)
+    assert {(r.paper_id, r.field_of_study_id) for r in found.collect()} == {(i, 1 + i % 2) for i in range(8)}
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "Window" not in plan and "Exchange" not in plan.replace("ExchangeRDD", "")
