@@ -37,15 +37,18 @@ class TfIdfModel:
         from pyspark import StorageLevel
 
         self.id_col = id_col
-        # Term counts feed the document count, the document frequencies and the
-        # weights; they are kept (memory, then disk) so the texts are parsed once.
-        self.doc_tf = term_counts(documents, id_col, text_col).persist(StorageLevel.MEMORY_AND_DISK)
+        # Documents are often rebuilt from other columns, so they are kept as well.
+        self.documents = documents.select(id_col, text_col).persist(StorageLevel.MEMORY_AND_DISK)
+        self.n_docs = self.documents.count()
+        # Term counts feed the document frequencies and the weights; they are kept
+        # (memory, then disk) so the texts are split into terms once.
+        self.doc_tf = term_counts(self.documents, id_col, text_col).persist(StorageLevel.MEMORY_AND_DISK)
         self.df = self.doc_tf.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
-        self.n_docs = documents.select(id_col).count()
         self._weights = None
 
     def release(self) -> None:
-        """Drop the kept term counts and weights."""
+        """Drop the kept documents, term counts and weights."""
+        self.documents.unpersist()
         self.doc_tf.unpersist()
         if self._weights is not None:
             self._weights.unpersist()

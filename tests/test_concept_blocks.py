@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from scigraph.operators import text
 
 
@@ -16,3 +18,18 @@ def test_best_concepts_are_the_same_in_blocks_of_any_size(spark):
     assert whole == split
     assert [(p, f, r) for p, f, _, r in whole] == [(1, 6, 1), (1, 7, 2), (2, 8, 1), (2, 9, 2)]
     assert whole[0][2] == 1.0
+
+
+def test_documents_are_rebuilt_once(spark):
+    calls = spark.sparkContext.accumulator(0)
+
+    def rebuilt(value):
+        calls.add(1)
+        return value != ""
+
+    docs = (spark.createDataFrame([(1, "graph"), (2, "cells"), (3, "")], "paper_id long, abstract string")
+            .where(F.udf(rebuilt, "boolean")("abstract")))
+    model = text.TfIdfModel(docs)
+    assert model.n_docs == 2 and model.df.count() == 2
+    model.release()
+    assert calls.value == 3
