@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from scigraph.operators import text
+from scigraph.plans import snapshot_jobs
 
 
 def test_best_concepts_are_the_same_in_blocks_of_any_size(spark):
@@ -33,3 +34,12 @@ def test_documents_are_rebuilt_once(spark):
     assert model.n_docs == 2 and model.df.count() == 2
     model.release()
     assert calls.value == 3
+
+
+def test_text_similarity_reads_abstracts_from_its_model(spark, tmp_path):
+    abstracts = [(i, '{"IndexLength": 1, "InvertedIndex": {"graph": [0]}}') for i in (1, 2)]
+    spark.createDataFrame(abstracts, "paper_id long, indexed_abstract string").write.parquet(f"{tmp_path}/paper_abstracts.parquet")
+    spark.createDataFrame([(1, 2), (2, 3)], "paper_id long, paper_reference_id long").write.parquet(f"{tmp_path}/paper_references.parquet")
+    scores = snapshot_jobs.text_similarity(spark, str(tmp_path))
+    assert [tuple(r) for r in scores.collect()] == [(1, 2, 1.0)]
+    assert not [f for f in scores.inputFiles() if "paper_abstracts" in f]
