@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from scigraph.operators.pairs import member_pairs
 from scigraph.session import cut_lineage, materialize, scalar
 
+ROWS_PER_TASK = 1_000_000
+
 
 def citations(refs: DataFrame) -> DataFrame:
     """Distinct (paper_id, paper_reference_id) citations, self-citations and NULLs removed."""
@@ -209,25 +211,34 @@ def clean_references(refs: DataFrame, papers: DataFrame) -> tuple[DataFrame, Dat
     Reasons, tested in order: ``null`` cited id, ``self`` citation, ``dangling``
     id without a papers row, and ``repeat`` for every copy of a kept pair beyond
     the first.  Kept rows plus dropped rows equal the input rows.
+
+    Ids are looked up in hashed parts of the papers while citations stream past,
+    so a paper with very many citations costs its task no memory.  The number of
+    parts follows the number of rows, which bounds every part.
     """
-    known = papers.select("paper_id")
-    tagged = (refs.select("paper_id", "paper_reference_id")
-              .join(known.withColumn("_citing_known", F.lit(True)), "paper_id", "left")
-              .join(known.select(F.col("paper_id").alias("paper_reference_id"),
-                                 F.lit(True).alias("_cited_known")), "paper_reference_id", "left"))
-    reason = (F.when(F.col("paper_reference_id").isNull(), F.lit("null"))
-              .when(F.col("paper_reference_id") == F.col("paper_id"), F.lit("self"))
-              .when(F.col("_citing_known").isNull() | F.col("_cited_known").isNull(), F.lit("dangling")))
-    tagged = tagged.select("paper_id", "paper_reference_id", reason.alias("reason"))
-    candidates = (tagged.where(F.col("reason").isNull())
-                  .groupBy("paper_id", "paper_reference_id").agg(F.count(F.lit(1)).alias("copies")))
-    kept = candidates.select("paper_id", "paper_reference_id")
-    repeats = (candidates.where(F.col("copies") > 1)
-               .select("paper_id", "paper_reference_id",
-                       F.explode(F.sequence(F.lit(2), F.col("copies"))).alias("_copy"))
-               .select("paper_id", "paper_reference_id", F.lit("repeat").alias("reason")))
-    dropped = tagged.where(F.col("reason").isNotNull()).unionByName(repeats)
-    return kept, dropped
+    rows = refs.count() + papers.count()
+    parts = max(int(refs.sparkSession.conf.get("spark.sql.shuffle.partitions")), rows // ROWS_PER_TASK + 1)
+
+    def known(id_col: str, flag: str) -> DataFrame:
+        ids = papers.select(F.col("paper_id").alias(id_col)).repartition(parts, id_col).distinct()
+        return ids.withColumn(flag, F.lit(True)).hint("shuffle_hash")
+
+    apart = F.when(F.col("paper_reference_id").isNull(), F.lit("null")).when(F.col("paper_reference_id") == F.col("paper_id"), F.lit("self"))
+    named = refs.select("paper_id", "paper_reference_id", apart.alias("reason"))
+    # All copies of a pair are in the part of their citing paper, so counting them there needs no further shuffle.
+    pairs = (named.where("reason IS NULL").repartition(parts, "paper_id")
+             .groupBy("paper_id", "paper_reference_id").agg(F.count(F.lit(1)).alias("copies"))
+             .join(known("paper_id", "_citing_known"), "paper_id", "left"))
+    linked = F.col("_citing_known").isNotNull() & F.col("_cited_known").isNotNull()
+    looked_up = cut_lineage(pairs.repartition(parts, "paper_reference_id")
+                            .join(known("paper_reference_id", "_cited_known"), "paper_reference_id", "left")
+                            .select("paper_id", "paper_reference_id", "copies", linked.alias("linked")))
+    kept = looked_up.where("linked").select("paper_id", "paper_reference_id")
+    surplus = (looked_up.where("NOT linked OR copies > 1")
+               .select("paper_id", "paper_reference_id", F.when(F.col("linked"), F.lit("repeat")).otherwise(F.lit("dangling")).alias("reason"),
+                       F.explode(F.sequence(F.when(F.col("linked"), 2).otherwise(1).cast("bigint"), F.col("copies"))).alias("_copy"))
+               .drop("_copy"))
+    return kept, named.where("reason IS NOT NULL").unionByName(surplus)
 
 
 def paper_pagerank(refs: DataFrame, papers: DataFrame, damping: float = 0.85,

@@ -149,6 +149,19 @@ def test_clean_references_partitions_rows(spark):
     assert kept.count() + dropped.count() == refs.count()
 
 
+def test_clean_references_takes_parts_of_bounded_size(spark, monkeypatch):
+    seen = []
+    monkeypatch.setattr(citations, "ROWS_PER_TASK", 100, raising=False)
+    monkeypatch.setattr(citations, "cut_lineage", lambda df: seen.append(df) or df)
+    papers = spark.range(1000).withColumnRenamed("id", "paper_id")
+    refs = papers.selectExpr("paper_id", "0L AS paper_reference_id")
+    kept, dropped = citations.clean_references(refs, papers)
+    assert kept.count() == 999 and [tuple(r) for r in dropped.collect()] == [(0, 0, "self")]
+    # Citations are never sorted or gathered by the paper they cite, here the same for all.
+    assert seen and seen[0].rdd.getNumPartitions() == 21
+    assert "SortMergeJoin" not in seen[0]._jdf.queryExecution().executedPlan().toString()
+
+
 def test_h_index(spark):
     refs = spark.createDataFrame([(c, p) for p, n in ((1, 3), (2, 2), (3, 1)) for c in range(10, 10 + n)],
                                  "paper_id long, paper_reference_id long")
