@@ -44,6 +44,19 @@ def _phrases_of(words: Column, longest: int) -> Column:
     return F.flatten(F.array(*[runs(n) for n in range(1, longest + 1)]))
 
 
+def _named_concepts(words: DataFrame, phrases: DataFrame) -> DataFrame:
+    """(doc_id, words, field_of_study_id) for every place where a text (doc_id, words, list) names a concept.
+
+    Few words begin a concept's name; runs of words are built only from those on.
+    """
+    starts = phrases.groupBy(F.substring_index("phrase", " ", 1).alias("first")).agg(F.max("length").alias("reach"))
+    places = words.select("doc_id", "words", "list", F.posexplode("list").alias("at", "first")).join(F.broadcast(starts), "first")
+    runs = F.transform(F.sequence(F.lit(1), F.least("reach", F.col("words") - F.col("at"))),
+                       lambda n: F.concat_ws(" ", F.slice("list", F.col("at") + 1, n)))
+    return (places.select("doc_id", "words", F.explode(runs).alias("phrase"))
+            .join(phrases.select("phrase", "field_of_study_id"), "phrase").drop("phrase"))
+
+
 def _store_postings(found: DataFrame, key: str, path: str) -> None:
     """Write (key, doc_id, words, tf) from one row per occurrence."""
     replace_table(found.groupBy(key, "doc_id", "words").agg(F.count("*").alias("tf")).sortWithinPartitions(key), path)
@@ -57,14 +70,13 @@ def build_search_index(docs: DataFrame, fields: DataFrame, children: DataFrame,
     spark = docs.sparkSession
     words = docs.select("doc_id", terms(F.coalesce("text", F.lit(""))).alias("list")).withColumn("words", F.size("list"))
     _store_postings(words.select("doc_id", "words", F.explode("list").alias("term")), "term", f"{out}/terms")
-    replace_table(words.where("words > 0").agg(F.count("*").alias("texts"), F.avg("words").alias("mean")), f"{out}/size")
+    # The shares that a text's words have of it add up to one, so the postings tell the number of texts.
+    texts = F.coalesce(F.round(F.sum(F.col("tf") / F.col("words"))).cast("long"), F.lit(0))
+    replace_table(read_back(spark, f"{out}/terms").agg(texts.alias("texts"), (F.sum("tf") / texts).alias("mean")), f"{out}/size")
 
     replace_table(concept_phrases(fields), f"{out}/phrases")
     phrases = read_back(spark, f"{out}/phrases")
-    longest = scalar(phrases.agg(F.max("length")), 1)
-    found = (words.select("doc_id", "words", F.explode(_phrases_of(F.col("list"), longest)).alias("phrase"))
-             .join(phrases.select("phrase", "field_of_study_id"), "phrase"))
-    _store_postings(found, "field_of_study_id", f"{out}/concepts")
+    _store_postings(_named_concepts(words, phrases), "field_of_study_id", f"{out}/concepts")
 
     steps = field_descendants(children)
     related = (fields.select(F.col("field_of_study_id").alias("concept"), F.col("field_of_study_id").alias("related"), F.lit(1.0).alias("share"))

@@ -5,6 +5,7 @@ import re
 
 import pytest
 
+from scigraph.operators import search as search_module
 from scigraph.operators.search import build_search_index, search
 
 TEXTS = [
@@ -51,3 +52,12 @@ def test_nothing_to_find(spark, index, tmp_path):
     fields = spark.createDataFrame([], "field_of_study_id long, display_name string, normalized_name string")
     build_search_index(none, fields, spark.createDataFrame([], "field_of_study_id long, child_field_of_study_id long"), str(tmp_path))
     assert search(spark, str(tmp_path), "anything").count() == 0
+
+
+def test_only_words_that_begin_a_name_are_looked_up(spark):
+    phrases = spark.createDataFrame([("graph", 1, 10), ("graph theory", 2, 11), ("theory of sets", 3, 12)],
+                                    "phrase string, length int, field_of_study_id long")
+    texts = [(1, "a graph theory of sets".split()), (2, "sets of theory".split()), (3, ["graph"]), (4, [])]
+    words = spark.createDataFrame([(i, len(t), t) for i, t in texts], "doc_id long, words int, list array<string>")
+    found = search_module._named_concepts(words, phrases)
+    assert sorted(map(tuple, found.collect())) == [(1, 5, 10), (1, 5, 11), (1, 5, 12), (3, 1, 10)]
