@@ -12,6 +12,8 @@ from scigraph.operators.components import connected_components
 from scigraph.operators.pairs import member_pairs
 from scigraph.session import cut_lineage
 
+MOST_YEARS = 1 << 12     # more than there are different years
+
 
 def largest_components(edges: DataFrame) -> DataFrame:
     """(year, size) of the largest component formed by edges of that year and all years before.
@@ -24,7 +26,7 @@ def largest_components(edges: DataFrame) -> DataFrame:
     """
     years = sorted(r[0] for r in edges.select("year").distinct().collect())
     listed = F.array(*[F.lit(y) for y in years]).cast("array<int>")
-    rows = cut_lineage(edges.where("u <> v").select((F.array_position(listed, F.col("year")) - 1).alias("at"), "u", "v"))
+    rows = _numbered(edges.where("u <> v").select((F.array_position(listed, F.col("year")) - 1).alias("at"), "u", "v"))
     span = 1 << max(len(years) - 1, 0).bit_length()
     sizes = _ends(rows, span).withColumn("size", F.lit(1).cast("long"))
     while span > 1:
@@ -53,12 +55,23 @@ def _ends(rows: DataFrame, span: int) -> DataFrame:
     return (rows.select(F.expr(f"cast(at div {span} as bigint)").alias("span"), F.explode(F.array("u", "v")).alias("node")).distinct())
 
 
+def _numbered(rows: DataFrame) -> DataFrame:
+    """``rows`` with numbers in place of the ids u and v, small enough to share a bigint with a span."""
+    numbers = cut_lineage(rows.select(F.explode(F.array("u", "v")).alias("node")).distinct()
+                          .withColumn("number", F.monotonically_increasing_id()))
+    for end in ("u", "v"):
+        rows = rows.join(numbers.withColumnRenamed("node", end), end).withColumn(end, F.col("number")).drop("number")
+    return cut_lineage(rows.select("at", "u", "v"))
+
+
 def _components(rows: DataFrame, span: int) -> DataFrame:
-    """(span, node, component) of the edges inside every span of years."""
-    number = F.expr(f"cast(at div {span} as bigint)")
-    found = connected_components(rows.select(F.struct(number.alias("span"), F.col("u").alias("node")).alias("a"),
-                                             F.struct(number.alias("span"), F.col("v").alias("node")).alias("b")))
-    return cut_lineage(found.select("node.span", "node.node", F.col("component.node").alias("component")))
+    """(span, node, component) of the edges inside every span of years.
+
+    Node and span are one bigint here, which is aggregated and joined far faster than a struct.
+    """
+    key = lambda end: F.expr(f"{end} * {MOST_YEARS} + at div {span}")
+    found = connected_components(rows.select(key("u").alias("a"), key("v").alias("b")))
+    return cut_lineage(found.selectExpr(f"node % {MOST_YEARS} AS span", f"node div {MOST_YEARS} AS node", f"component div {MOST_YEARS} AS component"))
 
 
 def collaboration_growth(paa: DataFrame, papers: DataFrame) -> DataFrame:

@@ -52,6 +52,15 @@ def plain_growth(links, papers):
     return out
 
 
+def test_components_of_years_are_searched_by_plain_numbers(spark, monkeypatch):
+    kinds, search = set(), growth.connected_components
+    monkeypatch.setattr(growth, "connected_components", lambda edges: kinds.update(t for _, t in edges.dtypes) or search(edges))
+    far = 2 ** 63 - 1
+    edges = spark.createDataFrame([(far, -far, 2001), (5, 6, 2003), (-far, 5, 2004), (7, 7, 2002)], "u long, v long, year int")
+    assert sorted(map(tuple, growth.largest_components(edges).collect())) == [(2001, 2), (2003, 2), (2004, 4)]
+    assert kinds == {"bigint"}
+
+
 def test_growth(spark, root):
     got = [tuple(r) for r in jobs.collaboration_growth(spark, root).orderBy("year").collect()]
     assert got == plain_growth(rows(spark, root, "paper_author_affiliations"), rows(spark, root, "papers"))
